@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions import clean_phrase, key_of_clean_phrase
@@ -60,9 +60,15 @@ def lookup_reports(requests: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def hour_of(c: str) -> Column:
+    """The wall-clock hour of a zone-free timestamp, still zone-free."""
+    t = F.col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def hourly_volume(requests: DataFrame) -> DataFrame:
     """Requests per endpoint and hour of their own request time."""
-    return requests.groupBy("endpoint", F.date_trunc("hour", "requested_at").alias("hour")).agg(
+    return requests.groupBy("endpoint", hour_of("requested_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests")
     )
 

@@ -191,6 +191,12 @@ FROM r
 """
 
 
+BEST_OFFERS_SQL = f"""
+WITH {_BEST_CTE.format(phrase_filter='')}
+SELECT * FROM r
+"""
+
+
 def analyze_one_phrase(spark: SparkSession, folder: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
     """The best-offer analysis of one phrase, as the service runs it per request.
 
