@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.operators import approx, market, trends
+from dealscope.operators import approx, clusters, forecast, market, trends
 from dealscope.plans.analysis import VALID_SQL, key_sql
 from dealscope.plans.service import _CLEAN, _CLEAN_KEY
 from dealscope.sources.tables import listings, search_requests
@@ -57,6 +57,16 @@ def approx_top_platforms(spark: SparkSession, folder: str) -> DataFrame:
     return approx.top_platforms(listings(spark, folder))
 
 
+def product_match_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers grouped into products across merchants and phrases by similar titles."""
+    return clusters.match_clusters(listings(spark, folder))
+
+
+def price_forecast_next_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's forecast lowest daily price for the next seven days, with advice."""
+    return forecast.forecast(forecast.daily_lows(listings(spark, folder)))
+
+
 # SQL statements of the same results, for the checks.
 
 _USABLE = f"""
