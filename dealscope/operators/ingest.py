@@ -30,13 +30,21 @@ TITLE_LENGTH = 60
 SEARCH_URL_PREFIX = "https://www.google.com/search?tbm=shop&q="
 UNKNOWN_PLATFORM = "Unknown"
 
-_BODY = T.StructType(
-    [
-        T.StructField("error", T.StringType()),
-        T.StructField("shopping_results", T.ArrayType(T.StringType())),
-        T.StructField("_corrupt", T.StringType()),
-    ]
-)
+def _body_schema(items: T.DataType) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("error", T.StringType()),
+            T.StructField("shopping_results", T.ArrayType(items)),
+            T.StructField("_corrupt", T.StringType()),
+        ]
+    )
+
+
+# Common bodies decode in one pass with the items as structs; a body with an
+# item that is not an object is rejected by that schema and is decoded again
+# with the items as JSON text, each item then decoded on its own.
+_BODY = _body_schema(OFFER_ITEM)
+_BODY_TEXT_ITEMS = _body_schema(T.StringType())
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 _OBJECT_TEXT = r"^[ \t\n\r]*\{"
 
@@ -49,30 +57,46 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Add ``status``, ``error_text``, ``item_count`` and the raw ``_items``.
+    """Add ``status``, ``error_text``, ``item_count`` and the decoded ``_items``.
 
     ``ok``: the body is a JSON object holding a ``shopping_results`` array
     (possibly empty).  ``error``: an object without such an array.
     ``invalid``: null, empty, not JSON (a truncated body) or not an object.
-    The body is decoded once with a fixed schema; each array item is kept
-    as its JSON text.  Only a body the decoder rejects is checked again
-    with ``try_parse_json``, to tell a valid object whose
-    ``shopping_results`` has another type from broken text.
+    ``_items`` holds the array's items as structs of text fields and is
+    null unless the body is usable.
+
+    A body is decoded once with a fixed schema.  Only a body that schema
+    rejects is decoded again (items as JSON text, then each item on its
+    own, so a non-object item becomes a row of nulls), and only one that
+    is still rejected is checked with ``try_parse_json``, to tell a valid
+    object whose ``shopping_results`` has another type from broken text.
+
+    No row is filtered here: a filter on the status would be pushed below
+    the decoding and decode every body again.
     """
-    doc = F.from_json("body", _BODY, _JSON_OPTIONS)
-    parsed = responses.withColumn("_doc", doc)
+    parsed = responses.withColumn("_doc", F.from_json("body", _BODY, _JSON_OPTIONS))
     looks_like_object = F.col("body").rlike(_OBJECT_TEXT)
-    corrupt = F.col("_doc._corrupt").isNotNull()
-    valid_object_anyway = corrupt & looks_like_object & F.try_parse_json("body").isNotNull()
-    items = F.col("_doc.shopping_results")
+    fast_ok = F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull()
+    parsed = parsed.withColumn(
+        "_again", F.when(~fast_ok, F.from_json("body", _BODY_TEXT_ITEMS, _JSON_OPTIONS))
+    )
+    again_ok = F.col("_again").isNotNull() & F.col("_again._corrupt").isNull()
+    decoded = fast_ok | again_ok
+    valid_object_anyway = ~decoded & looks_like_object & F.try_parse_json("body").isNotNull()
+    slow_items = F.transform("_again.shopping_results", lambda x: F.from_json(x, OFFER_ITEM))
+    items = F.when(fast_ok, F.col("_doc.shopping_results")).otherwise(slow_items)
+    has_items = F.when(fast_ok, F.col("_doc.shopping_results").isNotNull()).otherwise(
+        F.col("_again.shopping_results").isNotNull()
+    )
     status = (
-        F.when(F.col("_doc").isNull() | F.col("body").isNull(), F.lit(INVALID))
-        .when(~corrupt & looks_like_object, F.when(items.isNotNull(), F.lit(OK)).otherwise(F.lit(ERROR)))
+        F.when(F.col("body").isNull(), F.lit(INVALID))
+        .when(decoded & looks_like_object, F.when(has_items, F.lit(OK)).otherwise(F.lit(ERROR)))
         .when(valid_object_anyway, F.lit(ERROR))
         .otherwise(F.lit(INVALID))
     )
     error_text = (
-        F.when(~corrupt, F.col("_doc.error"))
+        F.when(fast_ok, F.col("_doc.error"))
+        .when(again_ok, F.col("_again.error"))
         .when(valid_object_anyway, F.try_variant_get(F.try_parse_json("body"), "$.error", "string"))
     )
     out = parsed.withColumn("status", status)
@@ -81,36 +105,68 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .withColumn("_items", F.when(F.col("status") == OK, items))
         .withColumn("item_count", F.size("_items").cast("int"))
         .withColumn("item_count", F.when(F.col("status") == OK, F.col("item_count")))
-        .drop("_doc")
+        .drop("_doc", "_again")
+    )
+
+
+def response_status(responses: DataFrame) -> DataFrame:
+    """Each distinct response with its ``status``, ``error_text`` and ``item_count``.
+
+    Copies are classified alike, so they are dropped after classifying:
+    the shuffle that removes them moves a few small columns, not bodies.
+    """
+    classified = classify_responses(responses).select(
+        "response_id", "search_query", "fetched_at", "status", "error_text", "item_count"
     )
+    return distinct_responses(classified)
 
 
-def offer_items(classified: DataFrame, limit: int | None = OFFER_LIMIT) -> DataFrame:
-    """One row per array item of the usable responses, with its 0-based ``position``.
+def response_items(responses: DataFrame, limit: int | None = OFFER_LIMIT) -> DataFrame:
+    """Each distinct response with its first ``limit`` items as JSON text.
+
+    ``_items`` is null for an unusable response, which then explodes into
+    no offers.  The cut happens before any price check, so a dropped item
+    is never replaced by a later one.  Copies are dropped after the cut,
+    so the shuffle moves at most ``limit`` items per response instead of
+    bodies.
+    """
+    items = F.col("_items") if limit is None else F.slice("_items", 1, limit)
+    classified = classify_responses(responses).select(
+        "response_id", "search_query", "fetched_at", items.alias("_items")
+    )
+    return distinct_responses(classified)
+
+
+def offer_items(items: DataFrame, with_price: bool = False) -> DataFrame:
+    """One row per item of ``response_items``, with its 0-based ``position``.
 
-    With a ``limit`` only the first items are kept; the cut happens before
-    any price check, so a dropped item is never replaced by a later one.
     Every item field comes out as text: a JSON string as it is, any other
     value as its JSON text, missing or null as null.  An item that is not
-    an object gives a row whose fields are all null.
+    an object gives a row whose fields are all null.  ``with_price`` adds
+    ``_price``, the whole-rupee price, computed inside the array before it
+    is exploded so that filtering on it never repeats the work.
     """
-    usable = classified.filter(F.col("status") == OK)
-    items = F.col("_items") if limit is None else F.slice("_items", 1, limit)
-    exploded = usable.select(
+    parsed = F.col("_items")
+    if with_price:
+        parsed = F.transform(
+            parsed, lambda o: F.struct(o.alias("o"), whole_rupees(o["price"]).alias("p"))
+        )
+    exploded = items.select(
         "response_id", "search_query", "fetched_at",
-        F.posexplode(items).alias("position", "_item"),
+        F.posexplode(parsed).alias("position", "_offer"),
     )
-    fields = F.from_json("_item", OFFER_ITEM)
+    offer = F.col("_offer.o") if with_price else F.col("_offer")
+    extra = [F.col("_offer.p").alias("_price")] if with_price else []
     return exploded.select(
         "response_id", F.col("position").cast("int").alias("position"),
         "search_query", "fetched_at",
-        *[fields[f].alias(f) for f in OFFER_FIELDS],
+        *[offer[f].alias(f) for f in OFFER_FIELDS], *extra,
     )
 
 
-def explode_offers(responses: DataFrame, limit: int = OFFER_LIMIT) -> DataFrame:
+def explode_offers(responses: DataFrame, limit: int | None = OFFER_LIMIT) -> DataFrame:
     """The first ``limit`` offers of every distinct usable response, as text."""
-    return offer_items(classify_responses(distinct_responses(responses)), limit)
+    return offer_items(response_items(responses, limit))
 
 
 def parse_prices(items: DataFrame) -> DataFrame:
@@ -157,7 +213,7 @@ def resolve_links(items: DataFrame) -> DataFrame:
 
 
 def project_listings(items: DataFrame) -> DataFrame:
-    """Clean listings from priced items.
+    """Clean listings from priced items (``offer_items(..., with_price=True)``).
 
     Items whose price text is unusable are dropped.  The title defaults to
     the phrase and is cut to 60 characters, the platform defaults to
@@ -165,7 +221,7 @@ def project_listings(items: DataFrame) -> DataFrame:
     number) and the thumbnail to ''.  Date and time come from the
     response's fetch time, so a rerun gives the same rows.
     """
-    priced = items.withColumn("_price", whole_rupees("price")).filter(F.col("_price").isNotNull())
+    priced = items.filter(F.col("_price").isNotNull())
     return priced.select(
         "response_id",
         "position",
@@ -184,8 +240,8 @@ def project_listings(items: DataFrame) -> DataFrame:
 
 
 def ingest(responses: DataFrame, limit: int = OFFER_LIMIT) -> DataFrame:
-    """Responses to listings: de-duplicate, parse, cut to ``limit``, price, project."""
-    return project_listings(explode_offers(responses, limit))
+    """Responses to listings: parse, cut to ``limit``, de-duplicate, price, project."""
+    return project_listings(offer_items(response_items(responses, limit), with_price=True))
 
 
 def drop_reasons(responses: DataFrame, limit: int = OFFER_LIMIT) -> DataFrame:
@@ -197,22 +253,23 @@ def drop_reasons(responses: DataFrame, limit: int = OFFER_LIMIT) -> DataFrame:
     ``kept``.  ``responses`` counts distinct responses with at least one
     case of a reason; ``items`` counts items (0 for response reasons).
     """
-    classified = classify_responses(distinct_responses(responses))
+    classified = distinct_responses(
+        classify_responses(responses).select("response_id", "search_query", "fetched_at", "status", "item_count", "_items")
+    )
     response_reason = (
         F.when(F.col("status") == INVALID, F.lit("invalid_body"))
         .when(F.col("status") == ERROR, F.lit("error_body"))
         .when(F.col("item_count") == 0, F.lit("empty_results"))
     )
     per_response = (
-        classified.select(response_reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-        .groupBy("reason")
+        classified.groupBy(response_reason.alias("reason"))
         .agg(F.count(F.lit(1)).alias("responses"), F.lit(0).cast("long").alias("items"))
+        .filter(F.col("reason").isNotNull())
     )
-    items = offer_items(classified, limit=None)
+    items = offer_items(classified, with_price=True)
     item_reason = (
         F.when(F.col("position") >= limit, F.lit("beyond_limit"))
-        .when(whole_rupees("price").isNull(), F.lit("bad_price"))
+        .when(F.col("_price").isNull(), F.lit("bad_price"))
         .otherwise(F.lit("kept"))
     )
     per_item = (
@@ -226,11 +283,12 @@ def drop_reasons(responses: DataFrame, limit: int = OFFER_LIMIT) -> DataFrame:
 def link_fallback_rate(items: DataFrame) -> DataFrame:
     """Per platform: ingested offers, those given the search fallback link, and the share.
 
-    ``items`` are offer items as ``explode_offers`` gives them; only the
-    ones ingest keeps (usable price) count.  The flag comes from the item's
-    own link fields, not from the shape of the resulting URL.
+    ``items`` are offer items with their price (``offer_items(...,
+    with_price=True)``); only the ones ingest keeps (usable price) count.
+    The flag comes from the item's own link fields, not from the shape of
+    the resulting URL.
     """
-    priced = items.filter(whole_rupees("price").isNotNull())
+    priced = items.filter(F.col("_price").isNotNull())
     return (
         priced.groupBy(F.coalesce("source", F.lit(UNKNOWN_PLATFORM)).alias("platform"))
         .agg(

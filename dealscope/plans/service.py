@@ -10,7 +10,7 @@ from dealscope.operators import history, ingest, reports, requests, scoring
 from dealscope.operators.ranking import top_rows
 from dealscope.plans.analysis import CLEAN_PHRASE_SQL, VALID_SQL, key_sql
 from dealscope.sources.tables import listings, responses, search_requests, stored_reports
-from dealscope.sources.workspace import new_location, write_snapshot
+from dealscope.sources.workspace import new_location, persist_and_read, write_snapshot
 
 TOP_PHRASES = 20
 
@@ -87,66 +87,86 @@ def unanswered_searches(spark: SparkSession, folder: str) -> DataFrame:
     return requests.unanswered(search_requests(spark, folder), history_keys, report_keys)
 
 
-def refresh(
-    requests_batch: DataFrame,
-    responses_batch: DataFrame,
-    history_table: DataFrame,
-    reports_table: DataFrame,
-    keep: int = history.KEEP,
-) -> tuple[DataFrame, DataFrame]:
-    """Serve a batch of search requests; return the new history and reports.
+def requested_phrases(requests_batch: DataFrame) -> DataFrame:
+    """Per requested key: the phrase as last requested and when.
 
-    1. Accept the valid search phrases of the batch (clean, two characters
-       or more) and take their keys.
-    2. Ingest the saved responses of those keys and append them to the
-       history, which is then retained to ``keep`` rows per key.
-    3. Re-score each touched key over the new history, for the phrase as it
-       was last requested (analysis matches the phrase exactly), and nest
-       the best offers into a report stamped with that request's time.
-    4. Replace the reports of touched keys that got results; keys with no
-       usable listing keep their old report, and all other reports stay.
-
-    Both results are lazy; write them to new locations, never over the
-    inputs, since retrying from the same inputs would append twice.
+    One row per key; the latest request wins, ties broken by request id.
     """
     asked = requests.valid_searches(requests_batch)
-    latest = (
-        asked.groupBy("query_key")
-        .agg(F.max_by(F.struct("clean_phrase", "requested_at"), F.struct("requested_at", "request_id")).alias("_last"))
-        .select("query_key", F.col("_last.clean_phrase").alias("phrase"), F.col("_last.requested_at").alias("asked_at"))
+    last = F.max_by(F.struct("clean_phrase", "requested_at"), F.struct("requested_at", "request_id"))
+    return asked.groupBy("query_key").agg(last.alias("_last")).select(
+        "query_key", F.col("_last.clean_phrase").alias("phrase"),
+        F.col("_last.requested_at").alias("asked_at"),
     )
-    keys = latest.select("query_key")
+
+
+def refresh_history(
+    latest: DataFrame, responses_batch: DataFrame, history_table: DataFrame, keep: int = history.KEEP
+) -> DataFrame:
+    """Ingest the saved responses of the requested keys and append them to the history.
+
+    The history is then retained to ``keep`` rows per key.
+    """
+    keys = latest.select(F.col("query_key").alias("_key"))
     fetched = responses_batch.join(
-        keys.withColumnRenamed("query_key", "_key"),
-        key_of_phrase(responses_batch["search_query"]) == F.col("_key"),
-        "left_semi",
+        keys, key_of_phrase(responses_batch["search_query"]) == F.col("_key"), "left_semi"
     )
     new_rows = ingest.ingest(fetched).withColumn("date", F.col("date").cast("string"))
-    new_history = history.append_history(history_table, new_rows, keep)
+    return history.append_history(history_table, new_rows, keep)
+
+
+def refresh_reports(latest: DataFrame, new_history: DataFrame, reports_table: DataFrame) -> DataFrame:
+    """Re-score the requested keys over the new history and replace their reports.
 
+    Each key is analysed for the phrase as it was last requested (analysis
+    matches the phrase exactly), and its best offers are nested into a
+    report stamped with that request's time.  Keys with no usable listing
+    keep their old report, and all other reports stay.
+    """
     touched = new_history.join(latest, "query_key").filter(F.col("search_query") == F.col("phrase"))
     results = scoring.analyze(touched.drop("query_key", "phrase", "asked_at"))
     fresh = reports.build_reports(results).drop("written_at").join(
         latest.select("query_key", "asked_at"), "query_key"
     ).withColumnRenamed("asked_at", "written_at")
     kept = reports_table.join(fresh.select("query_key"), "query_key", "left_anti")
-    return new_history, kept.unionByName(fresh.select(*reports_table.columns))
+    return kept.unionByName(fresh.select(*reports_table.columns))
+
+
+def refresh(
+    requests_batch: DataFrame,
+    responses_batch: DataFrame,
+    history_table: DataFrame,
+    reports_table: DataFrame,
+    keep: int = history.KEEP,
+) -> tuple[DataFrame, DataFrame]:
+    """Serve a batch of search requests; return the new history and reports.
+
+    Accepts the batch's valid search phrases, ingests their saved responses
+    into the retained history (``refresh_history``), then re-scores the
+    touched keys and replaces their reports (``refresh_reports``).  Both
+    results are lazy and the reports depend on the history: write the
+    history first and pass its stored copy on, and write both to new
+    locations, never over the inputs, since retrying from the same inputs
+    would append twice.
+    """
+    latest = requested_phrases(requests_batch)
+    new_history = refresh_history(latest, responses_batch, history_table, keep)
+    return new_history, refresh_reports(latest, new_history, reports_table)
 
 
 def refresh_searches(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the logged search requests as one batch and return the new report table.
 
-    The new history and the new reports are written as snapshots to new
-    locations in the work folder; the returned frame scans the reports.
+    The new history is written as a snapshot first and the reports are
+    computed from that stored copy, so ingest and retention run once; the
+    reports are then written as a snapshot too, and the returned frame
+    scans them.
     """
-    new_history, new_reports = refresh(
-        search_requests(spark, folder), responses(spark, folder),
-        listings(spark, folder), stored_reports(spark, folder),
+    latest = persist_and_read(requested_phrases(search_requests(spark, folder)), "requested")
+    new_history = persist_and_read(
+        refresh_history(latest, responses(spark, folder), listings(spark, folder)), "history"
     )
-    write_snapshot(new_history, new_location(spark, "history"))
-    path = new_location(spark, "reports")
-    write_snapshot(new_reports, path)
-    return spark.read.schema(new_reports.schema).parquet(path)
+    return persist_and_read(refresh_reports(latest, new_history, stored_reports(spark, folder)), "reports")
 
 
 # SQL statements of the same results, for the checks.
