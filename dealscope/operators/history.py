@@ -76,6 +76,21 @@ def append_history(history: DataFrame, new: DataFrame, keep: int | None = KEEP)
     return retain_latest(shape(history).unionByName(shape(new)), keep)
 
 
+def consolidate_history(*histories: DataFrame) -> DataFrame:
+    """Bag union of listing histories by column name; absent columns become null.
+
+    Nothing is de-duplicated: the same listing kept in two histories
+    appears twice.  For histories stored as files, one multi-file scan
+    does the same work.
+    """
+    if not histories:
+        raise ValueError("consolidate_history needs at least one history")
+    merged = histories[0]
+    for other in histories[1:]:
+        merged = merged.unionByName(other, allowMissingColumns=True)
+    return merged
+
+
 def overflow(listings: DataFrame, keep: int = KEEP) -> DataFrame:
     """Keys holding more than ``keep`` rows, how many retention drops, and the oldest kept time."""
     keyed = with_query_key(listings)

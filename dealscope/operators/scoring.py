@@ -47,9 +47,10 @@ def filter_phrases(listings: DataFrame, phrases: DataFrame, column: str = "phras
     return listings.join(wanted, F.col(PHRASE) == F.col("_phrase"), "left_semi")
 
 
-def count_listings(valid: DataFrame) -> DataFrame:
-    """Number of usable listings per phrase; phrases with none are absent."""
-    return valid.groupBy(PHRASE).agg(F.count(F.lit(1)).alias("listings"))
+def count_listings(valid: DataFrame, by_query: bool = True) -> DataFrame:
+    """Number of usable listings per phrase (phrases with none are absent), or in all."""
+    counted = valid.groupBy(PHRASE) if by_query else valid.groupBy()
+    return counted.agg(F.count(F.lit(1)).alias("listings"))
 
 
 def platform_stats(valid: DataFrame) -> DataFrame:
@@ -77,14 +78,6 @@ def phrase_range(pair_stats: DataFrame) -> DataFrame:
     )
 
 
-def _same(left: DataFrame, right: DataFrame, *cols: str) -> Column:
-    cond = None
-    for c in cols:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def score_listings(valid: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Every usable listing with its deal score, label and savings.
 
@@ -172,6 +165,11 @@ def deal_order(with_phrase: bool = True) -> list[Column]:
     return first + [F.col(c).asc() for c in rest]
 
 
+def order_by_deal(results: DataFrame, with_phrase: bool = True) -> DataFrame:
+    """Sort results in deal order (a range-partitioned sort, no limit)."""
+    return results.orderBy(*deal_order(with_phrase))
+
+
 def rank_by_deal(results: DataFrame, with_phrase: bool = True) -> DataFrame:
     """Add ``deal_rank``: 1-based position in deal order."""
     return number_rows(results, deal_order(with_phrase), "deal_rank")

@@ -9,6 +9,9 @@ from dealscope.functions import key_of_phrase
 from dealscope.operators import history, ingest, reports, requests, scoring
 from dealscope.operators.ranking import top_rows
 from dealscope.plans.analysis import CLEAN_PHRASE_SQL, VALID_SQL, key_sql
+from dealscope.plans.analysis import _BEST_CTE
+from dealscope.schemas import RESULT_COLUMNS
+from dealscope.sources.reports import read_reports, write_reports
 from dealscope.sources.tables import listings, responses, search_requests, stored_reports
 from dealscope.sources.workspace import new_location, persist_and_read, write_snapshot
 
@@ -169,6 +172,27 @@ def refresh_searches(spark: SparkSession, folder: str) -> DataFrame:
     return persist_and_read(refresh_reports(latest, new_history, stored_reports(spark, folder)), "reports")
 
 
+def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Rebuild the report store from the listing history.
+
+    One nested report per phrase key, for the spelling searched last (its
+    newest listing), with the best offers in deal order and the time of
+    that newest listing.  The reports are written as one JSON document per
+    key to ``store`` (or a new location in the work folder), replacing
+    only those keys, and read back.
+    """
+    history_rows = listings(spark, folder)
+    chosen = reports.latest_spellings(history_rows)
+    phrases = chosen.select(F.col("query").alias("_q"))
+    rows = history_rows.join(phrases, F.col("search_query") == F.col("_q"), "left_semi")
+    built = reports.build_reports(scoring.analyze(rows)).drop("written_at").join(
+        chosen.select("query_key", "written_at"), "query_key"
+    )
+    path = store or new_location(spark, "report_store")
+    write_reports(built, path)
+    return read_reports(spark, path)
+
+
 # SQL statements of the same results, for the checks.
 
 _CLEAN = CLEAN_PHRASE_SQL
@@ -246,3 +270,23 @@ SELECT request_id, query_key, requested_at FROM ({_VALID_SEARCHES}) q
 WHERE query_key NOT IN (SELECT {key_sql('search_query')} FROM offer_listings WHERE search_query IS NOT NULL)
   AND query_key NOT IN (SELECT query_key FROM stored_reports)
 """
+
+_ENTRY_ORDER = ", ".join(c for c in RESULT_COLUMNS if c != "deal_score")
+PHRASE_REPORTS_SQL = f"""
+WITH sp AS (SELECT search_query, max(observed_at) AS seen FROM offer_listings
+            WHERE search_query IS NOT NULL GROUP BY search_query),
+k AS (SELECT *, {key_sql('search_query')} AS query_key,
+             row_number() OVER (PARTITION BY {key_sql('search_query')}
+                                ORDER BY seen IS NULL, seen DESC, search_query DESC) AS rn,
+             max(seen) OVER (PARTITION BY {key_sql('search_query')}) AS written_at
+      FROM sp),
+pick AS (SELECT query_key, search_query AS query, written_at FROM k WHERE rn = 1),
+{_BEST_CTE.format(phrase_filter="AND search_query IN (SELECT query FROM pick)")}
+SELECT p.query_key, p.query, count(*) AS total_listings,
+       list(struct_pack({", ".join(f"{c} := r.{c}" for c in RESULT_COLUMNS)})
+            ORDER BY r.deal_score DESC, {", ".join("r." + c for c in RESULT_COLUMNS if c != "deal_score")})
+         AS results,
+       p.written_at
+FROM r JOIN pick p ON r.search_query = p.query
+GROUP BY p.query_key, p.query, p.written_at
+"""

@@ -48,3 +48,20 @@ def stored_reports(spark: SparkSession, folder: str) -> DataFrame:
 def search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The request log of the search service."""
     return read_table(spark, folder, "search_requests")
+
+
+def write_history(history: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Persist a retained history to a new location, as Parquet or JSON lines.
+
+    The location must not exist yet: a history is written as a new
+    snapshot, never over the one it was computed from.
+    """
+    writer = history.write.mode("errorifexists")
+    if fmt == "json":
+        writer.option("ignoreNullFields", False).option(
+            "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+        ).json(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown history format: {fmt}")

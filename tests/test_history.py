@@ -104,3 +104,23 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert exchange.write_listings_csv(df, path)
     assert rows_of(exchange.read_listings_csv(spark, path)) == rows_of(df)
     assert not exchange.write_listings_csv(df.limit(0), str(tmp_path / "none"))
+
+
+def test_consolidate_history_keeps_everything(spark, small):
+    a = spark.read.parquet(f"{small}/offer_listings.parquet")
+    b = a.limit(10).drop("link")
+    merged = ops.consolidate_history(a, b)
+    assert merged.count() == a.count() + 10
+    assert merged.filter(F.col("link").isNull()).count() >= 10
+
+
+def test_history_written_as_json_reads_back(spark, small, tmp_path):
+    from dealscope.sources.tables import write_history
+
+    kept = H.retain_history(spark, small)
+    path = str(tmp_path / "history_json")
+    write_history(kept, path, fmt="json")
+    back = spark.read.schema(kept.schema).option(
+        "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    ).json(path)
+    assert rows_of(back) == rows_of(kept)

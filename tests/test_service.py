@@ -64,3 +64,26 @@ def test_refresh_touches_only_requested_keys(spark, medium):
     assert any(k in keys and new[k] != old.get(k) for k in new)
     per_key = new_history.groupBy("query_key").count()
     assert per_key.filter(F.col("count") > 50).count() == 0
+
+
+def test_phrase_reports_match_sql(spark, medium):
+    assert_matches_sql(S.phrase_reports(spark, medium), medium, S.PHRASE_REPORTS_SQL)
+
+
+def test_report_store_replaces_only_written_keys(spark, small, tmp_path):
+    from dealscope.sources.reports import read_reports, write_reports
+
+    store = str(tmp_path / "reports")
+    old = stored_reports(spark, small)
+    write_reports(old, store)
+    first = old.orderBy("query_key").limit(1)
+    changed = first.withColumn("total_listings", F.lit(999).cast("long"))
+    write_reports(changed, store)
+    back = {r.query_key: r for r in read_reports(spark, store).collect()}
+    expected = {r.query_key: r for r in old.collect()}
+    key = first.first().query_key
+    assert set(back) == set(expected)
+    assert back[key].total_listings == 999
+    for k, r in expected.items():
+        if k != key:
+            assert back[k] == r
