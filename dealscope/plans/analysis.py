@@ -8,7 +8,7 @@ DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions import clean_phrase, key_of_phrase
@@ -282,9 +282,9 @@ FROM a ORDER BY savings DESC, deal_rank LIMIT {TOP_SAVINGS}
 def best_offer_daily_winner(spark: SparkSession, folder: str) -> DataFrame:
     """Per phrase key and day, the platforms at that day's lowest usable price.
 
-    Two grouped steps: per key, day and platform, then per key and day.  The
-    second step gathers one entry per platform, so its lists are bounded by
-    the number of merchants, not by the number of rows.
+    The rows are first reduced to one per key, day and platform; the day's
+    low and count then come from a window over those, whose partitions
+    hold one row per merchant, never the day's listings.
     """
     valid = scoring.filter_valid_prices(listings(spark, folder)).filter(
         F.col("observed_at").isNotNull()
@@ -296,19 +296,14 @@ def best_offer_daily_winner(spark: SparkSession, folder: str) -> DataFrame:
     per_platform = rows.groupBy("query_key", "day", "platform").agg(
         F.min("price").alias("low"), F.count(F.lit(1)).alias("n")
     )
-    per_day = per_platform.groupBy("query_key", "day").agg(
-        F.min("low").alias("min_price"),
-        F.sum("n").alias("listings"),
-        F.collect_list(F.struct("low", "platform")).alias("_lows"),
-    )
-    winners = F.filter(
-        "_lows", lambda x: (x["low"] == F.col("min_price")) & x["platform"].isNotNull()
-    )
-    return per_day.select(
-        "query_key", "day", "min_price",
-        F.array_sort(F.transform(winners, lambda x: x["platform"])).alias("platforms"),
-        F.col("listings").cast("long").alias("listings"),
+    day = Window.partitionBy("query_key", "day")
+    ranked = per_platform.withColumn("min_price", F.min("low").over(day)).withColumn(
+        "listings", F.sum("n").over(day)
     )
+    winner = F.when(F.col("low") == F.col("min_price"), F.col("platform"))
+    return ranked.groupBy("query_key", "day", "min_price", "listings").agg(
+        F.sort_array(F.collect_list(winner)).alias("platforms")
+    ).select("query_key", "day", "min_price", "platforms", F.col("listings").cast("long").alias("listings"))
 
 
 BEST_OFFER_DAILY_WINNER_SQL = f"""
