@@ -177,9 +177,10 @@ def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -
 
     One nested report per phrase key, for the spelling searched last (its
     newest listing), with the best offers in deal order and the time of
-    that newest listing.  The reports are written as one JSON document per
-    key to ``store`` (or a new location in the work folder), replacing
-    only those keys, and read back.
+    that newest listing.  The reports are written as one table sorted by
+    key, a new snapshot in the work folder, which is what a store of many
+    keys needs.  ``store`` additionally exports one JSON document per key
+    there, replacing only those keys, as a file-per-key store expects.
     """
     history_rows = listings(spark, folder)
     chosen = reports.latest_spellings(history_rows)
@@ -188,9 +189,10 @@ def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -
     built = reports.build_reports(scoring.analyze(rows)).drop("written_at").join(
         chosen.select("query_key", "written_at"), "query_key"
     )
-    path = store or new_location(spark, "report_store")
-    write_reports(built, path)
-    return read_reports(spark, path)
+    table = persist_and_read(built.sortWithinPartitions("query_key"), "report_table")
+    if store is not None:
+        write_reports(table, store)
+    return table
 
 
 # SQL statements of the same results, for the checks.

@@ -66,8 +66,13 @@ def test_refresh_touches_only_requested_keys(spark, medium):
     assert per_key.filter(F.col("count") > 50).count() == 0
 
 
-def test_phrase_reports_match_sql(spark, medium):
+def test_phrase_reports_match_sql(spark, medium, tmp_path):
     assert_matches_sql(S.phrase_reports(spark, medium), medium, S.PHRASE_REPORTS_SQL)
+    from dealscope.sources.reports import read_reports
+
+    store = str(tmp_path / "store")
+    table = S.phrase_reports(spark, medium, store=store)
+    assert sorted(read_reports(spark, store).collect()) == sorted(table.collect())
 
 
 def test_report_store_replaces_only_written_keys(spark, small, tmp_path):
