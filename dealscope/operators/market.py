@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions import is_valid_price
+from dealscope.operators.stats import exact_median
 from dealscope.operators.trends import usable_by_key
 
 # A listing is an outlier when its price is below this fraction of its
@@ -27,8 +28,9 @@ def with_phrase_median(listings: DataFrame) -> DataFrame:
     """Usable rows of non-null phrases with ``phrase_median`` and ``ratio``.
 
     The exact median of a phrase is a grouped aggregate whose partial state
-    holds one count per distinct price, merged across tasks; it reaches the
-    rows through a join on the phrase.
+    holds one count per distinct price, merged across tasks: prices are
+    whole rupees, so a phrase has few distinct prices however many rows it
+    has.  The median reaches the rows through a join on the phrase.
     """
     rows = listings.filter(is_valid_price("price") & F.col("search_query").isNotNull())
     medians = rows.groupBy(F.col("search_query").alias("_phrase")).agg(
@@ -39,11 +41,16 @@ def with_phrase_median(listings: DataFrame) -> DataFrame:
 
 
 def price_index(listings: DataFrame) -> DataFrame:
-    """Per merchant, the median of its prices relative to each phrase's median."""
-    rows = with_phrase_median(listings)
-    return rows.groupBy(F.coalesce("platform", F.lit("")).alias("platform")).agg(
-        F.median("ratio").alias("price_index"), F.count(F.lit(1)).alias("listings")
-    )
+    """Per merchant, the median of its prices relative to each phrase's median.
+
+    A large merchant holds a large share of all listings and its ratios
+    are nearly all distinct, so their median is found with
+    ``exact_median``, which never gathers one merchant's values in a task.
+    """
+    rows = with_phrase_median(listings).withColumn("platform", F.coalesce("platform", F.lit("")))
+    index = exact_median(rows, ["platform"], "ratio", "price_index")
+    counts = rows.groupBy("platform").agg(F.count(F.lit(1)).alias("listings"))
+    return index.join(counts, "platform").select("platform", "price_index", "listings")
 
 
 def outliers(listings: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
