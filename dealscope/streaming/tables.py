@@ -58,29 +58,58 @@ def run_to_end(query_writer, checkpoint: str) -> None:
 
 
 class VersionedTable:
-    """Append-only versions of per-group results under ``root``."""
+    """Append-only versions of per-group results under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, groups: list[str]):
+    Versions live in ``root/versions/batch=N``.  Every ``compact_every``
+    batches the current result is also written to ``root/bases/upto=N``;
+    reads then start from the newest base and add only the later versions,
+    which partition pruning picks out, so a long-running stream's reads do
+    not grow with its age.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, groups: list[str],
+        compact_every: int = 16,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.groups = groups
+        self.compact_every = compact_every
 
-    def _all(self) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
+    def _read(self, folder: str, column: str) -> DataFrame:
+        full = T.StructType(list(self.schema.fields) + [T.StructField(column, T.LongType())])
         try:
-            return self.spark.read.schema(full).parquet(self.root)
+            return self.spark.read.schema(full).parquet(f"{self.root}/{folder}")
         except AnalysisException as error:
-            # Nothing written yet: no versions.
+            # Nothing written there yet.
             if "PATH_NOT_FOUND" in str(error):
                 return self.spark.createDataFrame([], full)
             raise
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """Each group's rows from its latest version (older than ``before`` if given)."""
-        rows = self._all()
+    def _latest_base(self, before: int | None) -> int | None:
+        bases = self._read("bases", "upto").select("upto").distinct()
+        if before is not None:
+            bases = bases.filter(F.col("upto") < F.lit(before))
+        row = bases.agg(F.max("upto").alias("m")).first()
+        return None if row is None or row["m"] is None else int(row["m"])
+
+    def _all(self, before: int | None) -> DataFrame:
+        base = self._latest_base(before)
+        rows = self._read("versions", BATCH)
         if before is not None:
             rows = rows.filter(F.col(BATCH) < F.lit(before))
+        if base is None:
+            return rows
+        start = (
+            self._read("bases", "upto").filter(F.col("upto") == F.lit(base))
+            .withColumnRenamed("upto", BATCH)
+        )
+        return start.unionByName(rows.filter(F.col(BATCH) > F.lit(base)))
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """Each group's rows from its latest version (older than ``before`` if given)."""
+        rows = self._all(before)
         keys = [F.col(g).alias(f"_k{i}") for i, g in enumerate(self.groups)]
         latest = rows.groupBy(*keys).agg(F.max(BATCH).alias("_latest"))
         cond = F.col(BATCH) == F.col("_latest")
@@ -99,7 +128,13 @@ class VersionedTable:
         return cur.join(named, cond, "left_semi")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the new rows of the touched groups as version ``batch_id``."""
+        """Write the new rows of the touched groups as version ``batch_id``.
+
+        A retried batch replaces its own version.  Every ``compact_every``
+        batches the whole current result is also written as a base.
+        """
         rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/{BATCH}={batch_id}"
+            f"{self.root}/versions/{BATCH}={batch_id}"
         )
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.current(batch_id + 1).write.mode("overwrite").parquet(f"{self.root}/bases/upto={batch_id}")

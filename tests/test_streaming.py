@@ -95,3 +95,19 @@ def test_report_refresh_stream_keeps_untouched_reports(spark, small):
     new = {r.query_key: r for r in got.collect()}
     assert set(old) <= set(new)
     assert got.groupBy("query_key").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_compaction_keeps_the_result(spark, small):
+    from dealscope.streaming.tables import VersionedTable
+
+    folder = _split(spark, small, "offer_listings", 7)
+    state = new_location(spark, "t")
+    src = _stream_files(spark, folder, "offer_listings")
+    got = S.retained_history_stream(src, state)
+    assert rows_of(got) == rows_of(history.retain_history(spark, small))
+    table = VersionedTable(spark, f"{state}/history", got.schema, ["query_key"], compact_every=3)
+    table.write(table.current(), 9)
+    assert rows_of(table.current()) == rows_of(got)
+    compacted = VersionedTable(spark, f"{state}/history", got.schema, ["query_key"], compact_every=2)
+    compacted.write(compacted.current(10).limit(0), 10)
+    assert rows_of(compacted.current()) == rows_of(got)
