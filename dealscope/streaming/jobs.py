@@ -35,13 +35,20 @@ from dealscope.sources.tables import listings as listings_table
 from dealscope.sources.tables import responses as responses_table
 from dealscope.sources.tables import stored_reports
 from dealscope.sources.workspace import new_location
-from dealscope.streaming.tables import VersionedTable, event_time, run_to_end, stream_table
+from dealscope.streaming.tables import (
+    VersionedTable,
+    event_time,
+    prefer_disk_state,
+    run_to_end,
+    stream_table,
+)
 
 # Lateness accepted for request-log lines, behind the newest time seen.
 REQUEST_LATENESS = "48 hours"
 
 
 def _file_sink(stream: DataFrame, state: str) -> DataFrame:
+    prefer_disk_state(stream.sparkSession)
     run_to_end(stream.writeStream.format("parquet").option("path", f"{state}/out").outputMode("append"),
                f"{state}/checkpoint")
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{state}/out")
@@ -78,6 +85,7 @@ def request_counts_stream(requests_log: DataFrame, state: str, lateness: str = R
     counts of the hours it touched as a new version of those hours.
     """
     spark = requests_log.sparkSession
+    prefer_disk_state(spark)
     schema = T.StructType([
         T.StructField("endpoint", T.StringType()), T.StructField("hour", T.TimestampNTZType()),
         T.StructField("requests", T.LongType()),

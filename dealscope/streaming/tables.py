@@ -51,6 +51,21 @@ def event_time(c: str) -> Column:
     )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB unless the session chose a provider.
+
+    De-duplication state holds every id ever seen; RocksDB keeps it on
+    local disk with checkpoints in shared storage instead of on the heap.
+    A provider set explicitly on the session is left alone.
+    """
+    if spark.conf.get(STATE_PROVIDER_SETTING, None) is None:
+        spark.conf.set(STATE_PROVIDER_SETTING, ROCKSDB_PROVIDER)
+
+
 def run_to_end(query_writer, checkpoint: str) -> None:
     """Start a stream writer on everything available now and wait for it."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
