@@ -10,7 +10,7 @@ results are small and are joined back where rows need them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions import deal_score, is_valid_price, recommendation, savings
@@ -104,16 +104,23 @@ def best_offers(valid: DataFrame) -> DataFrame:
     """The cheapest listings of each phrase and platform, with all ties.
 
     Repeated rows at the minimum all stay (a repeat search weights the mean
-    and shows as a tie).  The rows are found by joining each listing to its
+    and shows as a tie).  The per-platform statistics are aggregated once;
+    the phrase's range comes from a window over those statistics, whose
+    partitions hold one row per platform of a phrase, however hot the
+    phrase.  The rows are then found by joining each listing to its
     group's statistics on ``(phrase, platform, price = min_price)``: the
     price in the key spreads even a very hot group over many tasks, and
     only rows at the minimum survive the join.
     """
-    stats = platform_stats(valid).drop("listings")
-    ranges = phrase_range(stats)
+    phrase = Window.partitionBy(PHRASE)
+    stats = (
+        platform_stats(valid).drop("listings")
+        .withColumn("global_min", F.min("min_price").over(phrase))
+        .withColumn("global_max", F.max("max_price").over(phrase))
+    )
     s = stats.select(
         F.col(PHRASE).alias("_phrase"), F.col(PLATFORM).alias("_platform"),
-        "min_price", "max_price", "avg_price",
+        "min_price", "max_price", "avg_price", "global_min", "global_max",
     )
     at_min = valid.join(
         s,
@@ -122,7 +129,10 @@ def best_offers(valid: DataFrame) -> DataFrame:
         & (valid["price"] == s["min_price"]),
         "inner",
     ).drop("_phrase", "_platform")
-    return score_listings(at_min, ranges)
+    scored = at_min.withColumn("deal_score", deal_score("price", "global_min", "global_max"))
+    return scored.withColumn("recommendation", recommendation("deal_score")).withColumn(
+        "savings", savings("price", "global_max")
+    )
 
 
 def format_results(best: DataFrame) -> DataFrame:
