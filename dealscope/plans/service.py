@@ -11,7 +11,7 @@ from dealscope.operators.ranking import top_rows
 from dealscope.plans.analysis import CLEAN_PHRASE_SQL, VALID_SQL, key_sql
 from dealscope.plans.analysis import _BEST_CTE
 from dealscope.schemas import RESULT_COLUMNS
-from dealscope.sources.reports import read_reports, write_reports
+from dealscope.sources.reports import write_reports
 from dealscope.sources.tables import listings, responses, search_requests, stored_reports
 from dealscope.sources.workspace import new_location, persist_and_read, write_snapshot
 
