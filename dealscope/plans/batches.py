@@ -143,16 +143,23 @@ def run_restartable_ingest(
     done = run.committed()
     if done is not None:
         pending = pending.join(done.select("response_id"), "response_id", "left_anti")
-    staged, days = _stage_by_day(pending, F.to_date("fetched_at"), "ingest_batches")
+    pending_ids, days = _stage_by_day(
+        pending.select("response_id", "fetched_at"), F.to_date("fetched_at"), "ingest_batches"
+    )
+    # Ingest is a function of each response alone, so all pending responses
+    # are ingested in one pass and staged by fetch day; each day's batch then
+    # only appends, retains, writes its snapshot and commits.
+    new_rows, _ = _stage_by_day(
+        ingest.ingest(pending).withColumn("date", F.col("date").cast("string")),
+        F.to_date("observed_at"), "ingested_batches",
+    )
     current = spark.read.parquet(snapshot)
     for day in days[: stop_after if stop_after is not None else len(days)]:
         batch += 1
-        todays = _day_batch(staged, day)
-        new_rows = ingest.ingest(todays).withColumn("date", F.col("date").cast("string"))
-        merged = history.append_history(current, new_rows, keep)
+        merged = history.append_history(current, _day_batch(new_rows, day), keep)
         path = f"{run.root}/snapshots/{batch:06d}-{uuid.uuid4().hex[:12]}"
         write_snapshot(merged, path)
-        run.commit(batch, day, path, todays.select("response_id"))
+        run.commit(batch, day, path, _day_batch(pending_ids, day).select("response_id"))
         current = spark.read.schema(merged.schema).parquet(path)
     return current
 
