@@ -92,3 +92,43 @@ def test_report_store_replaces_only_written_keys(spark, small, tmp_path):
     for k, r in expected.items():
         if k != key:
             assert back[k] == r
+
+
+def test_refresh_matches_its_definition(spark, medium):
+    from dealscope.operators import scoring
+    from dealscope.plans.history import _retain_sql, _KEYED
+    from dealscope.plans.ingestion import INGEST_RESPONSES_SQL
+    from tests.conftest import rows_of, sql_rows
+
+    new_history, new_reports = S.refresh(
+        search_requests(spark, medium), responses(spark, medium),
+        listings(spark, medium), stored_reports(spark, medium),
+    )
+    requested = f"SELECT DISTINCT query_key FROM ({S._VALID_SEARCHES})"
+    sql = _retain_sql(
+        f"""{_KEYED}
+UNION ALL BY NAME
+SELECT * REPLACE (CAST(date AS VARCHAR) AS date) FROM ({INGEST_RESPONSES_SQL}) n
+WHERE query_key IN ({requested})"""
+    )
+    cols, expected = sql_rows(medium, sql)
+    assert new_history.columns == cols
+    assert rows_of(new_history) == expected
+
+    latest = {r.query_key: r for r in S.requested_phrases(search_requests(spark, medium)).collect()}
+    old = {r.query_key: r for r in stored_reports(spark, medium).collect()}
+    hist = new_history.cache()
+    for report in new_reports.collect():
+        if report.query_key not in latest:
+            assert report == old[report.query_key]
+            continue
+        phrase = latest[report.query_key].phrase
+        fresh = scoring.analyze(hist.filter(F.col("search_query") == phrase).drop("query_key")).collect()
+        if not fresh:
+            # No usable listing for the phrase as requested: the old report stays.
+            assert report == old[report.query_key]
+            continue
+        assert report.query == phrase
+        assert report.total_listings == len(fresh)
+        assert sorted(report.results) == sorted(fresh)
+    hist.unpersist()
