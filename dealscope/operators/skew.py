@@ -1,0 +1,67 @@
+"""Joins that stay balanced when one key holds a large share of all rows.
+
+A join keyed by the phrase alone sends all rows of a phrase to one task.
+``hot_key_join`` joins a large table to a table with one row per key, and
+spreads the rows of the heaviest keys over ``buckets`` salt values: the
+large side's row picks a salt from a hash of its own columns, and the
+small side's row for a heavy key is copied once per salt value.  Light keys
+join as before, with salt 0.
+
+The heavy keys are the ``max_hot`` keys with the most rows, among those
+with at least ``min_rows`` rows, so the list broadcast to tag them has a
+fixed bound whatever the data size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALT_BUCKETS = 64
+HOT_MIN_ROWS = 1_000_000
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(counts: DataFrame, keys: Sequence[str], count: str, min_rows: int = HOT_MIN_ROWS,
+             max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """The heaviest keys of a per-key count table, at most ``max_hot`` of them."""
+    heavy = counts.filter(F.col(count) >= F.lit(min_rows))
+    return heavy.orderBy(F.col(count).desc()).limit(max_hot).select(*keys)
+
+
+def _tag(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    tags = hot.select(*[F.col(k).alias(f"_h_{k}") for k in keys]).withColumn("_hot", F.lit(True))
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_h_{k}"))
+        cond = eq if cond is None else cond & eq
+    tagged = df.join(F.broadcast(tags), cond, "left").drop(*[f"_h_{k}" for k in keys])
+    return tagged.withColumn("_hot", F.coalesce("_hot", F.lit(False)))
+
+
+def hot_key_join(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], hot: DataFrame,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Inner join of ``big`` to ``small`` (one row per key) on ``keys``, null-safe.
+
+    ``hot`` lists the heavy keys (see ``hot_keys``).  The result has the
+    columns of ``big`` followed by the other columns of ``small``.
+    """
+    keys = list(keys)
+    salt_of_row: Column = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))
+    left = _tag(big, hot, keys).withColumn(
+        "_salt", F.when(F.col("_hot"), salt_of_row).otherwise(F.lit(0))
+    ).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    right = _tag(small, hot, keys).withColumn("_salt", F.explode(copies)).drop("_hot")
+    right = right.select(
+        *[F.col(c).alias(f"_s_{c}") if c in keys + ["_salt"] else F.col(c) for c in right.columns]
+    )
+    cond = F.col("_salt") == F.col("_s__salt")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+    joined = left.join(right, cond)
+    return joined.drop("_salt", "_s__salt", *[f"_s_{k}" for k in keys])

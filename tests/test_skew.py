@@ -1,0 +1,33 @@
+"""Salted joins of heavy keys give the same rows as plain joins."""
+
+from __future__ import annotations
+
+from dealscope.operators import market, scoring
+from dealscope.operators.skew import hot_key_join, hot_keys
+from dealscope.sources.tables import listings
+from tests.conftest import rows_of
+
+
+def test_salted_scores_equal_plain_scores(spark, small):
+    valid = scoring.filter_valid_prices(listings(spark, small))
+    salted = scoring.score_listings(valid, hot_min_rows=5)
+    plain = scoring.score_listings(valid, hot_min_rows=10**12)
+    assert rows_of(salted) == rows_of(plain)
+
+
+def test_salted_medians_equal_plain_medians(spark, small):
+    got = market.with_phrase_median(listings(spark, small), hot_min_rows=5)
+    plain = market.with_phrase_median(listings(spark, small), hot_min_rows=10**12)
+    assert rows_of(got) == rows_of(plain)
+
+
+def test_hot_key_join_with_null_keys_and_repeats(spark):
+    big = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("a", 2), (None, 3), (None, 3), ("b", 4)], "k string, v int"
+    )
+    small = spark.createDataFrame([("a", "x"), (None, "n"), ("c", "z")], "k string, w string")
+    counts = big.groupBy("k").count()
+    joined = hot_key_join(big, small, ["k"], hot_keys(counts, ["k"], "count", min_rows=2), buckets=4)
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(
+        [("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x"), (None, 3, "n"), (None, 3, "n")], key=repr
+    )
