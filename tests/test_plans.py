@@ -70,4 +70,8 @@ def test_retention_limits_groups_before_the_shuffle(spark, small):
     from dealscope.operators import history as ops
 
     plan = _plan(ops.retain_latest(listings(spark, small)))
-    assert "WindowGroupLimit" in plan
+    # One limit before the exchange (each map task sends at most 50 rows
+    # per key) and one after it.
+    assert plan.count("WindowGroupLimit") == 2
+    below = plan[plan.index("Exchange hashpartitioning(query_key"):]
+    assert "WindowGroupLimit" in below
