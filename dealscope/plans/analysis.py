@@ -156,7 +156,7 @@ def analyze_best_offers(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rank_by_deal(scoring.analyze(listings(spark, folder)))
 
 
-_BEST_CTE = f"""
+BEST_OFFERS_CTE = f"""
 v AS (SELECT * FROM offer_listings WHERE {VALID_SQL} {{phrase_filter}}),
 w AS (
   SELECT *, min(price) OVER (PARTITION BY search_query, platform) AS min_price,
@@ -185,14 +185,14 @@ _RESULT_ORDER = (
 )
 
 ANALYZE_BEST_OFFERS_SQL = f"""
-WITH {_BEST_CTE.format(phrase_filter='')}
+WITH {BEST_OFFERS_CTE.format(phrase_filter='')}
 SELECT *, row_number() OVER (ORDER BY deal_score DESC, search_query, {_RESULT_ORDER}) AS deal_rank
 FROM r
 """
 
 
 BEST_OFFERS_SQL = f"""
-WITH {_BEST_CTE.format(phrase_filter='')}
+WITH {BEST_OFFERS_CTE.format(phrase_filter='')}
 SELECT * FROM r
 """
 
@@ -207,7 +207,7 @@ def analyze_one_phrase(spark: SparkSession, folder: str, phrase: str = DEFAULT_P
 
 
 ANALYZE_ONE_PHRASE_SQL = f"""
-WITH {_BEST_CTE.format(phrase_filter="AND search_query = '" + DEFAULT_PHRASE + "'")}
+WITH {BEST_OFFERS_CTE.format(phrase_filter="AND search_query = '" + DEFAULT_PHRASE + "'")}
 SELECT *, row_number() OVER (ORDER BY deal_score DESC, {_RESULT_ORDER}) AS deal_rank
 FROM r
 """
@@ -223,7 +223,7 @@ def deal_label_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DEAL_LABEL_DISTRIBUTION_SQL = f"""
-WITH {_BEST_CTE.format(phrase_filter='')}
+WITH {BEST_OFFERS_CTE.format(phrase_filter='')}
 SELECT platform, recommendation, count(*) AS offers, count(DISTINCT search_query) AS phrases
 FROM r GROUP BY platform, recommendation
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators import approx, clusters, forecast, market, trends
 from dealscope.plans.analysis import VALID_SQL, key_sql
-from dealscope.plans.service import _CLEAN, _CLEAN_KEY
+from dealscope.plans.service import CLEAN_SQL, CLEAN_KEY_SQL
 from dealscope.sources.tables import listings, search_requests
 
 
@@ -149,8 +149,8 @@ ORDER BY listings DESC, platform NULLS FIRST LIMIT {approx.TOP_PLATFORMS}
 # Exact statements of what the two sketches estimate; their tests compare
 # within the stated error instead of row for row.
 EXACT_DISTINCT_KEYS_DAILY_SQL = f"""
-SELECT CAST(requested_at AS DATE) AS day, count(DISTINCT {_CLEAN_KEY}) AS distinct_keys
-FROM search_requests WHERE endpoint IN ('search', 'cached') AND length({_CLEAN}) >= 2
+SELECT CAST(requested_at AS DATE) AS day, count(DISTINCT {CLEAN_KEY_SQL}) AS distinct_keys
+FROM search_requests WHERE endpoint IN ('search', 'cached') AND length({CLEAN_SQL}) >= 2
 GROUP BY day
 """
 

@@ -9,7 +9,7 @@ from dealscope.functions import key_of_phrase
 from dealscope.operators import history, ingest, reports, requests, scoring
 from dealscope.operators.ranking import top_rows
 from dealscope.plans.analysis import CLEAN_PHRASE_SQL, VALID_SQL, key_sql
-from dealscope.plans.analysis import _BEST_CTE
+from dealscope.plans.analysis import BEST_OFFERS_CTE
 from dealscope.schemas import RESULT_COLUMNS
 from dealscope.sources.reports import write_reports
 from dealscope.sources.tables import listings, responses, search_requests, stored_reports
@@ -197,20 +197,20 @@ def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -
 
 # SQL statements of the same results, for the checks.
 
-_CLEAN = CLEAN_PHRASE_SQL
-_CLEAN_KEY = f"lower(replace({_CLEAN}, ' ', '_'))"
+CLEAN_SQL = CLEAN_PHRASE_SQL
+CLEAN_KEY_SQL = f"lower(replace({CLEAN_SQL}, ' ', '_'))"
 
 VALIDATE_SEARCH_REQUESTS_SQL = f"""
-SELECT request_id, endpoint, {_CLEAN} AS clean_phrase,
-       CASE WHEN length({_CLEAN}) >= 2 THEN {_CLEAN_KEY} END AS query_key,
-       coalesce(length({_CLEAN}) >= 2, false) AS valid
+SELECT request_id, endpoint, {CLEAN_SQL} AS clean_phrase,
+       CASE WHEN length({CLEAN_SQL}) >= 2 THEN {CLEAN_KEY_SQL} END AS query_key,
+       coalesce(length({CLEAN_SQL}) >= 2, false) AS valid
 FROM search_requests WHERE endpoint IN ('search', 'cached')
 """
 
 LOOKUP_CACHED_REPORTS_SQL = f"""
-SELECT r.request_id, {_CLEAN_KEY} AS query_key, s.query_key IS NOT NULL AS found,
+SELECT r.request_id, {CLEAN_KEY_SQL} AS query_key, s.query_key IS NOT NULL AS found,
        s.query, s.total_listings, s.written_at
-FROM search_requests r LEFT JOIN stored_reports s ON s.query_key = {_CLEAN_KEY}
+FROM search_requests r LEFT JOIN stored_reports s ON s.query_key = {CLEAN_KEY_SQL}
 WHERE r.endpoint = 'cached'
 """
 
@@ -245,22 +245,22 @@ SELECT endpoint, date_trunc('hour', requested_at) AS hour, count(*) AS requests
 FROM search_requests GROUP BY ALL
 """
 
-_VALID_SEARCHES = f"""
-SELECT *, {_CLEAN_KEY} AS query_key FROM search_requests
-WHERE endpoint = 'search' AND length({_CLEAN}) >= 2
+VALID_SEARCHES_SQL = f"""
+SELECT *, {CLEAN_KEY_SQL} AS query_key FROM search_requests
+WHERE endpoint = 'search' AND length({CLEAN_SQL}) >= 2
 """
 
 TOP_REQUESTED_PHRASES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, query_key) AS INTEGER) AS rank,
        query_key, count(*) AS requests
-FROM ({_VALID_SEARCHES}) GROUP BY query_key
+FROM ({VALID_SEARCHES_SQL}) GROUP BY query_key
 ORDER BY requests DESC, query_key LIMIT {TOP_PHRASES}
 """
 
 CACHE_HIT_RATE_DAILY_SQL = f"""
 WITH l AS (
   SELECT CAST(r.requested_at AS DATE) AS day, s.query_key IS NOT NULL AS found
-  FROM search_requests r LEFT JOIN stored_reports s ON s.query_key = {_CLEAN_KEY}
+  FROM search_requests r LEFT JOIN stored_reports s ON s.query_key = {CLEAN_KEY_SQL}
   WHERE r.endpoint = 'cached')
 SELECT day, count(*) AS requests, sum(CASE WHEN found THEN 1 ELSE 0 END)::BIGINT AS hits,
        sum(CASE WHEN found THEN 1 ELSE 0 END) / count(*) AS hit_rate
@@ -268,7 +268,7 @@ FROM l GROUP BY day
 """
 
 UNANSWERED_SEARCHES_SQL = f"""
-SELECT request_id, query_key, requested_at FROM ({_VALID_SEARCHES}) q
+SELECT request_id, query_key, requested_at FROM ({VALID_SEARCHES_SQL}) q
 WHERE query_key NOT IN (SELECT {key_sql('search_query')} FROM offer_listings WHERE search_query IS NOT NULL)
   AND query_key NOT IN (SELECT query_key FROM stored_reports)
 """
@@ -283,7 +283,7 @@ k AS (SELECT *, {key_sql('search_query')} AS query_key,
              max(seen) OVER (PARTITION BY {key_sql('search_query')}) AS written_at
       FROM sp),
 pick AS (SELECT query_key, search_query AS query, written_at FROM k WHERE rn = 1),
-{_BEST_CTE.format(phrase_filter="AND search_query IN (SELECT query FROM pick)")}
+{BEST_OFFERS_CTE.format(phrase_filter="AND search_query IN (SELECT query FROM pick)")}
 SELECT p.query_key, p.query, count(*) AS total_listings,
        list(struct_pack({", ".join(f"{c} := r.{c}" for c in RESULT_COLUMNS)})
             ORDER BY r.deal_score DESC, {", ".join("r." + c for c in RESULT_COLUMNS if c != "deal_score")})

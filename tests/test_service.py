@@ -96,7 +96,7 @@ def test_report_store_replaces_only_written_keys(spark, small, tmp_path):
 
 def test_refresh_matches_its_definition(spark, medium):
     from dealscope.operators import scoring
-    from dealscope.plans.history import _retain_sql, _KEYED
+    from dealscope.plans.history import retain_sql, KEYED_LISTINGS_SQL
     from dealscope.plans.ingestion import INGEST_RESPONSES_SQL
     from tests.conftest import rows_of, sql_rows
 
@@ -104,9 +104,9 @@ def test_refresh_matches_its_definition(spark, medium):
         search_requests(spark, medium), responses(spark, medium),
         listings(spark, medium), stored_reports(spark, medium),
     )
-    requested = f"SELECT DISTINCT query_key FROM ({S._VALID_SEARCHES})"
-    sql = _retain_sql(
-        f"""{_KEYED}
+    requested = f"SELECT DISTINCT query_key FROM ({S.VALID_SEARCHES_SQL})"
+    sql = retain_sql(
+        f"""{KEYED_LISTINGS_SQL}
 UNION ALL BY NAME
 SELECT * REPLACE (CAST(date AS VARCHAR) AS date) FROM ({INGEST_RESPONSES_SQL}) n
 WHERE query_key IN ({requested})"""
