@@ -40,6 +40,7 @@ from dealscope.streaming.tables import (
     event_time,
     prefer_disk_state,
     run_to_end,
+    stored_once,
     stream_table,
 )
 
@@ -221,35 +222,41 @@ def report_refresh_stream(
 ) -> DataFrame:
     """Refresh history and reports for each micro-batch of search requests.
 
-    Each batch runs the batch refresh against the latest history and
-    reports (the starting ones are the folder's retained history and
-    stored reports) and writes both as snapshots named by the batch id, so
-    a retried batch replaces its own output.  Responses are read from the
-    folder's response table at each batch, so responses saved since the
-    previous batch are found.
+    The starting history (the folder's listings, retained) is written once
+    to the state folder; the starting reports are the folder's stored
+    reports.  Each batch takes the current history and reports of the keys
+    it asks for, runs the batch refresh on them alone, and writes the
+    touched keys' new history and reports as versions named by the batch
+    id, so a retried batch replaces its own output and a batch's work
+    follows the keys it touches.  Responses are read from the folder's
+    response table at each batch, so responses saved since the previous
+    batch are found.
     """
-    base_history = history.retain_latest(listings_table(spark, folder))
+    base_history = stored_once(history.retain_latest(listings_table(spark, folder)), f"{state}/base_history")
     base_reports = stored_reports(spark, folder)
     hist_table = VersionedTable(spark, f"{state}/history", base_history.schema, ["query_key"])
     report_table = VersionedTable(spark, f"{state}/reports", base_reports.schema, ["query_key"])
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        asked = requests.valid_searches(batch)
-        keys = asked.select("query_key").distinct()
-        current_history = hist_table.current(batch_id).unionByName(
-            base_history.join(hist_table.current(batch_id).select("query_key").distinct(), "query_key", "left_anti")
+    def latest(table: VersionedTable, base: DataFrame, keys: DataFrame, batch_id: int) -> DataFrame:
+        versions = table.touched(keys, batch_id)
+        untouched_base = base.join(keys, "query_key", "left_semi").join(
+            versions.select("query_key").distinct(), "query_key", "left_anti"
         )
-        current_reports = report_table.current(batch_id).unionByName(
-            base_reports.join(report_table.current(batch_id).select("query_key").distinct(), "query_key", "left_anti")
+        return versions.unionByName(untouched_base)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        keys = requests.valid_searches(batch).select("query_key").distinct()
+        new_history, new_reports = refresh(
+            batch, responses_table(spark, folder),
+            latest(hist_table, base_history, keys, batch_id),
+            latest(report_table, base_reports, keys, batch_id),
         )
-        new_history, new_reports = refresh(batch, responses_table(spark, folder), current_history, current_reports)
-        touched_history = new_history.join(keys, "query_key", "left_semi")
-        hist_table.write(touched_history, batch_id)
-        report_table.write(new_reports.join(keys, "query_key", "left_semi"), batch_id)
+        hist_table.write(new_history, batch_id)
+        report_table.write(new_reports, batch_id)
 
     run_to_end(requests_log.writeStream.foreachBatch(step), f"{state}/checkpoint")
-    latest = report_table.current()
-    return latest.unionByName(base_reports.join(latest.select("query_key"), "query_key", "left_anti"))
+    current = report_table.current()
+    return current.unionByName(base_reports.join(current.select("query_key"), "query_key", "left_anti"))
 
 
 # Jobs over a data folder: each reads one table as a stream from scratch.

@@ -72,6 +72,19 @@ def run_to_end(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def stored_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` the first time, read back from there after that."""
+    spark = df.sparkSession
+    try:
+        return spark.read.schema(df.schema).parquet(path)
+    except AnalysisException as error:
+        # Not written yet: write it now.
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """Append-only versions of per-group results under ``root``.
 

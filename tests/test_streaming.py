@@ -111,3 +111,9 @@ def test_compaction_keeps_the_result(spark, small):
     compacted = VersionedTable(spark, f"{state}/history", got.schema, ["query_key"], compact_every=2)
     compacted.write(compacted.current(10).limit(0), 10)
     assert rows_of(compacted.current()) == rows_of(got)
+
+
+def test_report_refresh_stream_equals_the_batch_refresh(spark, medium):
+    got = S.stream_report_refresh(spark, medium)
+    expected = service.refresh_searches(spark, medium)
+    assert rows_of(got) == rows_of(expected.select(*got.columns))
