@@ -22,19 +22,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared folder below which jobs keep their state."""
     root = spark.conf.get(CHECKPOINT_SETTING, None)
+    if root:
+        return root.rstrip("/")
+    context = spark.sparkContext
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_SETTING} to a shared folder: cluster jobs keep "
                 "their snapshots and checkpoints there"
             )
         root = tempfile.mkdtemp(prefix="dealscope-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
+    spark.conf.set(CHECKPOINT_SETTING, root)
     return root.rstrip("/")
 
 
