@@ -5,7 +5,7 @@ batch commit logs) write below the folder the cluster names in
 ``spark.checkpoint.dir``.  That folder is shared storage on a cluster, so a
 lost executor or a restarted driver finds everything again.  Only a local
 session with no such setting gets a fresh private folder, which is then
-recorded in the session so that later calls agree.
+recorded as the context's checkpoint folder so that later calls agree.
 """
 
 from __future__ import annotations
@@ -32,9 +32,8 @@ def work_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_SETTING} to a shared folder: cluster jobs keep "
                 "their snapshots and checkpoints there"
             )
-        root = tempfile.mkdtemp(prefix="dealscope-")
-        context.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_SETTING, root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dealscope-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
