@@ -39,6 +39,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name):
 
 
 def _phone(spark):
+    # Made-up listings for the test: one phrase over six merchants.
     rows = [
         ("A", 1000.0), ("A", 1500.0), ("B", 1200.0), ("B", 1200.0), ("C", 1400.0),
         ("D", 1600.0), ("E", 1800.0), ("E", 1999.0), ("F", None), ("F", 0.0), ("F", -5.0),

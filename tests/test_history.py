@@ -75,6 +75,7 @@ def test_append_equals_retain_of_union(spark, medium):
 
 
 def test_history_files_skip_bad_ones(spark):
+    # Made-up history files for the test, some deliberately empty or cut short.
     good = '[{"search_query": "tv", "price": 5.0, "timestamp": "2026-03-02T10:00:00"}]'
     files = [
         ("tv.json", good), ("empty.json", ""), ("trunc.json", good[:-5]), ("obj.json", '{"a": 1}'),
@@ -93,6 +94,7 @@ def test_history_files_skip_bad_ones(spark):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    # Made-up listing text for the test, chosen to trip CSV quoting.
     rows = [
         ('TV 55", black', "q,1", "line\nbreak", float("nan"), None, None, "", None, "", "t"),
         ("₹ कुर्ता", None, "", float("inf"), 4.5, 3, None, "#", None, None),

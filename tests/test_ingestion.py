@@ -56,6 +56,7 @@ def _responses(spark, bodies):
 
 
 def test_link_cases(spark):
+    # Made-up response bodies for the test.
     prefix = ops.SEARCH_URL_PREFIX
     body = (
         '{"shopping_results": ['
@@ -69,12 +70,14 @@ def test_link_cases(spark):
 
 
 def test_cut_happens_before_price_check(spark):
+    # A made-up response for the test: 3 unpriced items, then 17 priced ones.
     items = ['{"price": ""}'] * 3 + ['{"price": "₹5"}'] * 17
     body = '{"shopping_results": [' + ",".join(items) + "]}"
     assert ops.ingest(_responses(spark, [body])).count() == 12
 
 
 def test_bad_bodies_give_no_listings(spark):
+    # Made-up bodies for the test, several deliberately broken.
     bodies = [None, "", "{", '{"error": "quota"}', '{"shopping_results": []}', "[1]", '{"shopping_results": 5}']
     classified = ops.classify_responses(_responses(spark, bodies)).orderBy("response_id")
     assert [r.status for r in classified.collect()] == [
@@ -84,6 +87,7 @@ def test_bad_bodies_give_no_listings(spark):
 
 
 def test_defaults_and_copies_once(spark):
+    # A made-up response for the test, saved twice.
     body = '{"shopping_results": [{"price": "₹1,000", "rating": "N/A", "reviews": "4.7", "title": null}]}'
     df = _responses(spark, [body]).withColumn("response_id", F.lit(7)).union(
         _responses(spark, [body]).withColumn("response_id", F.lit(7))
