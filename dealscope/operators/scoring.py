@@ -103,13 +103,13 @@ def best_offers(valid: DataFrame) -> DataFrame:
     """The cheapest listings of each phrase and platform, with all ties.
 
     Repeated rows at the minimum all stay (a repeat search weights the mean
-    and shows as a tie).  The per-platform statistics are aggregated once;
-    the phrase's range comes from a window over those statistics, whose
-    partitions hold one row per platform of a phrase, however hot the
-    phrase.  The rows are then found by joining each listing to its
-    group's statistics on ``(phrase, platform, price = min_price)``: the
-    price in the key spreads even a very hot group over many tasks, and
-    only rows at the minimum survive the join.
+    and shows as a tie).  The rows at the minimum are those ranked first by
+    price within their phrase and platform; Spark plans that rank filter
+    with a group limit before the shuffle, so each map task sends only its
+    own cheapest rows of each group, however hot the group.  The
+    per-platform statistics are aggregated once, the phrase's range comes
+    from a window over those statistics (one row per platform of a
+    phrase), and the two small results are joined.
     """
     phrase = Window.partitionBy(PHRASE)
     stats = (
@@ -121,14 +121,12 @@ def best_offers(valid: DataFrame) -> DataFrame:
         F.col(PHRASE).alias("_phrase"), F.col(PLATFORM).alias("_platform"),
         "min_price", "max_price", "avg_price", "global_min", "global_max",
     )
-    at_min = valid.join(
-        s,
-        valid[PHRASE].eqNullSafe(s["_phrase"])
-        & valid[PLATFORM].eqNullSafe(s["_platform"])
-        & (valid["price"] == s["min_price"]),
-        "inner",
+    cheapest = Window.partitionBy(PHRASE, PLATFORM).orderBy("price")
+    at_min = valid.withColumn("_rank", F.rank().over(cheapest)).filter(F.col("_rank") == 1).drop("_rank")
+    joined = at_min.join(
+        s, at_min[PHRASE].eqNullSafe(s["_phrase"]) & at_min[PLATFORM].eqNullSafe(s["_platform"]), "inner"
     ).drop("_phrase", "_platform")
-    scored = at_min.withColumn("deal_score", deal_score("price", "global_min", "global_max"))
+    scored = joined.withColumn("deal_score", deal_score("price", "global_min", "global_max"))
     return scored.withColumn("recommendation", recommendation("deal_score")).withColumn(
         "savings", savings("price", "global_max")
     )

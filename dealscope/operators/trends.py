@@ -34,22 +34,21 @@ def daily_prices(listings: DataFrame) -> DataFrame:
 def lowest_ever(listings: DataFrame) -> DataFrame:
     """Per key, the all-time lowest price, when and where it was first seen.
 
-    The rows at the lowest price are found by a join on ``(key, price)``,
-    which spreads a hot key's rows by price; only those rows are grouped
-    again.  The platform is that of the earliest such row, ties by
-    platform with null last.
+    The rows at the lowest price are those ranked first by price within
+    their key; Spark plans that rank filter with a group limit before the
+    shuffle, so each map task sends only its own cheapest rows of a key.
+    Those rows are then grouped.  The platform is that of the earliest
+    such row, ties by platform with null last.
     """
     rows = usable_by_key(listings)
-    lows = rows.groupBy("query_key").agg(F.min("price").alias("lowest_price"))
-    at_low = rows.join(
-        lows.withColumnRenamed("query_key", "_key"),
-        (F.col("query_key") == F.col("_key")) & (F.col("price") == F.col("lowest_price")),
-    )
+    cheapest = Window.partitionBy("query_key").orderBy("price")
+    at_low = rows.withColumn("_rank", F.rank().over(cheapest)).filter(F.col("_rank") == 1)
     first = F.struct(
         F.col("observed_at").isNull(), F.col("observed_at"),
         F.col("platform").isNull(), F.col("platform"),
     )
-    return at_low.groupBy("query_key", "lowest_price").agg(
+    return at_low.groupBy("query_key").agg(
+        F.min("price").alias("lowest_price"),
         F.min("observed_at").alias("first_seen"),
         F.min_by("platform", first).alias("platform"),
         F.count(F.lit(1)).alias("times_seen"),

@@ -49,15 +49,15 @@ def test_no_python_in_plan(spark, small, module, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_best_offers_scan_once_and_window_only_over_statistics(spark, small):
+def test_best_offers_limit_groups_before_the_shuffle(spark, small):
     plan = _plan(scoring.analyze(listings(spark, small)))
     assert "SinglePartition" not in plan
     assert plan.count("FileScan parquet") == 2
-    # The only window runs over per-platform statistics (one row per
-    # phrase and platform), below the aggregate that produced them.
-    assert plan.count("Window [") == 1
-    window_at = plan.index("Window [")
-    assert "HashAggregate" in plan[window_at:]
+    # The rank filter is limited on both sides of its exchange, so only
+    # each map task's cheapest rows of a group are shuffled.
+    assert plan.count("WindowGroupLimit") == 2
+    below = plan[plan.index("Exchange hashpartitioning(search_query#"):]
+    assert "WindowGroupLimit" in below or "HashAggregate" in below
 
 
 def test_scan_prunes_columns_and_pushes_the_price_filter(spark, small):
