@@ -117,3 +117,21 @@ def test_report_refresh_stream_equals_the_batch_refresh(spark, medium):
     got = S.stream_report_refresh(spark, medium)
     expected = service.refresh_searches(spark, medium)
     assert rows_of(got) == rows_of(expected.select(*got.columns))
+
+
+@pytest.mark.parametrize("kind", ["dedup", "ingest"])
+def test_response_streams_resume_after_a_stop(spark, small, kind):
+    folder = _split(spark, small, "search_responses", 3, shuffle=False)
+    state = new_location(spark, "t")
+    run = S.dedup_responses_stream if kind == "dedup" else S.ingest_responses_stream
+    first = spark.readStream.schema(TABLES["search_responses"]).parquet(
+        f"{folder}/search_responses.parquet/part=000"
+    )
+    run(first, state)
+    got = run(_stream_files(spark, folder, "search_responses"), state)
+    if kind == "dedup":
+        expected = spark.read.parquet(f"{small}/search_responses.parquet").distinct()
+        assert rows_of(got) == rows_of(expected)
+        assert got.groupBy("response_id").count().filter("count > 1").count() == 0
+    else:
+        assert rows_of(got) == rows_of(ingestion.ingest_responses(spark, small))
