@@ -10,7 +10,9 @@ from dealscope.operators import history, ingest, reports, requests, scoring
 from dealscope.operators.ranking import top_rows
 from dealscope.plans.analysis import CLEAN_PHRASE_SQL, VALID_SQL, key_sql
 from dealscope.plans.analysis import BEST_OFFERS_CTE
-from dealscope.schemas import RESULT_COLUMNS
+from dealscope.plans.history import KEYED_LISTINGS_SQL, retain_sql
+from dealscope.plans.ingestion import INGEST_RESPONSES_SQL
+from dealscope.schemas import RESULT_COLUMNS, RETAINED_COLUMNS
 from dealscope.sources.reports import write_reports
 from dealscope.sources.tables import listings, responses, search_requests, stored_reports
 from dealscope.sources.workspace import new_location, persist_and_read, write_snapshot
@@ -172,6 +174,44 @@ def refresh_searches(spark: SparkSession, folder: str) -> DataFrame:
     return persist_and_read(refresh_reports(latest, new_history, stored_reports(spark, folder)), "reports")
 
 
+def refresh_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit a batch refresh: per key, retained rows it adds and rows it pushes out.
+
+    Compares the retained history before the refresh (the listings,
+    retained) with the history the refresh would write, as multisets of
+    rows: repeated rows count each time.  Both sides are counted per key
+    and row first, so no key's rows are gathered in one task.  Keys the
+    refresh does not change are absent.
+    """
+    before = history.retain_latest(listings(spark, folder))
+    latest = requested_phrases(search_requests(spark, folder))
+    after = refresh_history(latest, responses(spark, folder), listings(spark, folder))
+    cols = before.columns
+
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+
+    old, new = counted(before, "_old"), counted(after, "_new")
+    cond = None
+    for c in cols:
+        eq = old[c].eqNullSafe(new[c])
+        cond = eq if cond is None else cond & eq
+    both = old.join(new, cond, "full_outer").select(
+        F.coalesce(old["query_key"], new["query_key"]).alias("query_key"),
+        F.coalesce(old["search_query"], new["search_query"]).alias("_phrase"),
+        F.coalesce("_old", F.lit(0)).alias("_old"), F.coalesce("_new", F.lit(0)).alias("_new"),
+    )
+    per_key = both.groupBy("query_key").agg(
+        F.sum(F.greatest(F.col("_new") - F.col("_old"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("_old") - F.col("_new"), F.lit(0))).alias("removed"),
+        F.sum(F.least("_old", "_new")).alias("kept"),
+    )
+    changed = per_key.filter((F.col("added") > 0) | (F.col("removed") > 0))
+    return changed.select(
+        "query_key", *[F.col(c).cast("long").alias(c) for c in ("added", "removed", "kept")]
+    )
+
+
 def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Rebuild the report store from the listing history.
 
@@ -292,3 +332,26 @@ SELECT p.query_key, p.query, count(*) AS total_listings,
 FROM r JOIN pick p ON r.search_query = p.query
 GROUP BY p.query_key, p.query, p.written_at
 """
+
+def _refresh_history_changes_sql() -> str:
+    before = retain_sql(KEYED_LISTINGS_SQL)
+    after = retain_sql(
+        f"""{KEYED_LISTINGS_SQL}
+UNION ALL BY NAME
+SELECT * REPLACE (CAST(date AS VARCHAR) AS date) FROM ({INGEST_RESPONSES_SQL}) n
+WHERE query_key IN (SELECT DISTINCT query_key FROM ({VALID_SEARCHES_SQL}))"""
+    )
+    return f"""
+WITH o AS (SELECT *, count(*) AS n FROM ({before}) GROUP BY ALL),
+w AS (SELECT *, count(*) AS n FROM ({after}) GROUP BY ALL),
+j AS (SELECT coalesce(o.query_key, w.query_key) AS query_key, coalesce(o.n, 0) AS old_n,
+             coalesce(w.n, 0) AS new_n
+      FROM o FULL OUTER JOIN w ON {" AND ".join(f"o.{c} IS NOT DISTINCT FROM w.{c}" for c in RETAINED_COLUMNS)}),
+k AS (SELECT query_key, sum(greatest(new_n - old_n, 0))::BIGINT AS added,
+             sum(greatest(old_n - new_n, 0))::BIGINT AS removed, sum(least(old_n, new_n))::BIGINT AS kept
+      FROM j GROUP BY query_key)
+SELECT * FROM k WHERE added > 0 OR removed > 0
+"""
+
+
+REFRESH_HISTORY_CHANGES_SQL = _refresh_history_changes_sql()

@@ -132,3 +132,9 @@ WHERE query_key IN ({requested})"""
         assert report.total_listings == len(fresh)
         assert sorted(report.results) == sorted(fresh)
     hist.unpersist()
+
+
+@pytest.mark.parametrize("folder_name", ["medium", "odd"])
+def test_refresh_history_changes_match_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert_matches_sql(S.refresh_history_changes(spark, folder), folder, S.REFRESH_HISTORY_CHANGES_SQL)
