@@ -126,3 +126,25 @@ def test_history_written_as_json_reads_back(spark, small, tmp_path):
         "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     ).json(path)
     assert rows_of(back) == rows_of(kept)
+
+
+def test_iso_time_drops_a_zero_fraction(spark):
+    import datetime
+
+    df = spark.createDataFrame(
+        [(datetime.datetime(2026, 3, 2, 10, 0, 0),), (datetime.datetime(2026, 3, 2, 10, 0, 0, 50),)],
+        "t timestamp_ntz",
+    )
+    assert [r[0] for r in df.select(exchange.iso_time("t")).collect()] == [
+        "2026-03-02T10:00:00", "2026-03-02T10:00:00.000050",
+    ]
+
+
+def test_single_file_export(spark, small, tmp_path):
+    import glob
+
+    path = str(tmp_path / "one")
+    ex = exchange.to_exchange(spark.read.parquet(f"{small}/offer_listings.parquet"))
+    assert exchange.write_listings_csv(ex, path, single_file=True)
+    assert len(glob.glob(f"{path}/part-*.csv")) == 1
+    assert rows_of(exchange.read_listings_csv(spark, path)) == rows_of(ex)
