@@ -31,3 +31,10 @@ def test_hot_key_join_with_null_keys_and_repeats(spark):
     assert sorted(map(tuple, joined.collect()), key=repr) == sorted(
         [("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x"), (None, 3, "n"), (None, 3, "n")], key=repr
     )
+
+
+def test_hot_key_list_is_bounded(spark):
+    counts = spark.range(5000).selectExpr("CAST(id AS STRING) AS k", "id + 10 AS n")
+    hot = hot_keys(counts, ["k"], "n", min_rows=10, max_hot=100).collect()
+    assert len(hot) == 100
+    assert {r.k for r in hot} == {str(i) for i in range(4900, 5000)}
