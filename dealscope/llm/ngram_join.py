@@ -31,8 +31,8 @@ from dealscope.llm.exchange import BLOCK_ROWS, address, heads_and_parts, joined
 from dealscope.llm.wordhash import WordHasher, hash_ngrams, text_chunks
 from dealscope.sources.workspace import persist_and_read
 
-BUCKET_BYTES = 16 << 20  # text whose n-grams one counting bucket receives
-BLOCK_GRAMS = 4 << 20  # n-grams gathered before a task sends them to the buckets
+BUCKET_BYTES = 8 << 20  # text whose n-grams one counting bucket receives
+BLOCK_GRAMS = 1 << 20  # n-grams gathered before a task sends them to the buckets
 TREE_SETS = 4_096  # sets in one tree; larger blocks are split
 
 _REQUEST = pa.schema(

@@ -86,7 +86,7 @@ class PieceCodec:
 
     def _may_follow(self, last: str, piece: str) -> bool:
         """Whether two pieces (or one, after nothing) stay as they are when their text is merged."""
-        if len(self.apart) > 1_000_000:
+        if len(self.apart) > 300_000:
             self.apart.clear()
         found = self.apart[last, piece] = self.merge(last + piece) == ([last, piece] if last else [piece])
         return found
