@@ -20,6 +20,8 @@ OVERPRICED = "Overpriced"
 # the rupee sign, the thousands separator and the ASCII space.
 PRICE_NOISE = "[₹, ]"
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# Number text as JSON and people write it; Spark's cast would also take ``12d`` and ``nan``.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -54,14 +56,18 @@ def whole_rupees(text: Column | str) -> Column:
     return F.when(value != 0, value)
 
 
+def _decimal(text: Column | str) -> Column:
+    return F.when(_col(text).rlike(DECIMAL_NUMBER), _col(text).try_cast("double"))
+
+
 def number_or_zero(text: Column | str) -> Column:
     """A rating read from JSON text: a number or numeric text, else 0."""
-    return F.coalesce(_col(text).try_cast("double"), F.lit(0.0))
+    return F.coalesce(_decimal(text), F.lit(0.0))
 
 
 def count_or_zero(text: Column | str) -> Column:
     """A review count read from JSON text, cut to a whole number, else 0."""
-    return F.coalesce(_col(text).try_cast("double").try_cast("int"), F.lit(0))
+    return F.coalesce(_decimal(text).try_cast("int"), F.lit(0))
 
 
 def deal_score(price: Column | str, low: Column | str, high: Column | str) -> Column:

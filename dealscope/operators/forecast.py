@@ -1,30 +1,31 @@
 """Next-week forecast of each phrase key's lowest daily price.
 
-For every key the model fits a straight line to the lowest usable price of
-each observed day in a trailing window, with Spark's regression
-aggregates (``regr_slope`` and ``regr_intercept``), and extends it over
-the next days.  Listings priced like accessories (below a fifth of their
-phrase's median) are left out first: the low of a day should be the
-product's price, not a charger's.  A key's window is one row per observed day, so the fit is
-a grouped aggregate whose work is spread like any other.  With fewer than
-two observed days, or a flat line, the forecast is the last day's low.
+A key's lows move around a level, so the forecast is the weighted mean of
+its daily lows, recent days counting more; a line through them, extended,
+predicts worse.  The line's slope is reported beside it.  Listings priced
+like accessories (below a fifth of their phrase's median) are left out
+first: the low of a day should be the product's price, not a charger's.  A
+key has one row per observed day, so the fit is a grouped aggregate whose
+work is spread like any other.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.operators.market import OUTLIER_FACTOR, with_phrase_median
 from dealscope.operators.trends import usable_by_key
 
-# Trailing days of history a key's line is fitted to, and days forecast.
-WINDOW_DAYS = 56
+# Days after which an observation counts half for a key, and days forecast.
+HALF_LIFE_DAYS = 30.0
 HORIZON_DAYS = 7
 # The advice is to wait when the forecast low is this much below today's.
 WAIT_MARGIN = 0.05
-# A forecast never falls below this share of the window's lowest price.
-FLOOR_SHARE = 0.5
+# Day that weights are counted from (2026-01-01); it keeps their powers small and cancels out.
+ORIGIN_DAY = 20_454
 
 
 def daily_lows(listings: DataFrame) -> DataFrame:
@@ -39,36 +40,42 @@ def daily_lows(listings: DataFrame) -> DataFrame:
     return lows.withColumn("x", F.unix_date("day").cast("double"))
 
 
-def fit_trends(lows: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Per key: last observed day and low, and the line fitted to its trailing window."""
-    last = lows.groupBy(F.col("query_key").alias("_k")).agg(
-        F.max("day").alias("last_day"), F.max_by("day_min", "day").alias("last_min")
-    )
-    recent = lows.join(last, F.col("query_key") == F.col("_k")).filter(
-        F.col("day") > F.date_sub("last_day", window_days)
-    )
-    return recent.groupBy("query_key", "last_day", "last_min").agg(
+def fit_trends(lows: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Per key: last observed day and low, weighted mean of all its daily lows, and their slope.
+
+    A day's weight halves with every ``half_life`` days before the key's last
+    one.  Weights counted from a fixed day give the same result, so one grouped
+    pass of sums is enough.
+    """
+    x = F.col("x") - F.lit(float(ORIGIN_DAY))
+    w = F.exp(x * F.lit(math.log(2) / half_life))
+    sums = lows.groupBy("query_key").agg(
+        F.max("day").alias("last_day"), F.max_by("day_min", "day").alias("last_min"),
         F.count(F.lit(1)).alias("history_days"),
-        F.regr_slope("day_min", "x").alias("slope"),
-        F.regr_intercept("day_min", "x").alias("intercept"),
-        F.min("day_min").alias("window_min"),
+        F.sum(w).alias("_w"), F.sum(w * x).alias("_x"), F.sum(w * F.col("day_min")).alias("_y"),
+        F.sum(w * x * x).alias("_xx"), F.sum(w * x * F.col("day_min")).alias("_xy"),
+    )
+    spread = F.col("_w") * F.col("_xx") - F.col("_x") * F.col("_x")
+    slope = F.when(
+        (F.col("history_days") > 1) & (spread > 0),
+        (F.col("_w") * F.col("_xy") - F.col("_x") * F.col("_y")) / spread,
     )
+    level = F.col("_y") / F.col("_w")
+    return sums.withColumns({"level": level, "slope": slope}).drop("_w", "_x", "_y", "_xx", "_xy")
 
 
-def forecast(lows: DataFrame, window_days: int = WINDOW_DAYS, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """``horizon`` forecast rows per key and a buy-or-wait advice."""
-    fits = fit_trends(lows, window_days)
+def forecast(lows: DataFrame, half_life: float = HALF_LIFE_DAYS, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """``horizon`` forecast rows per key, from the day after the newest one in ``lows``, and an advice."""
+    newest = lows.agg(F.max("day")).first()[0]
+    fits = fit_trends(lows, half_life)
     days = fits.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    day = F.date_add("last_day", F.col("horizon"))
-    line = F.col("intercept") + F.col("slope") * F.unix_date(day).cast("double")
-    trend = F.when(F.col("slope").isNull() | F.isnan("slope"), F.col("last_min")).otherwise(line)
-    predicted = F.greatest(trend, F.col("window_min") * F.lit(FLOOR_SHARE))
+    day = F.date_add(F.lit(newest).cast("date"), F.col("horizon"))
     rows = days.select(
         "query_key", "last_day", "last_min", "history_days",
         F.coalesce("slope", F.lit(0.0)).alias("slope_per_day"),
         F.col("horizon").cast("int").alias("horizon"),
         day.alias("forecast_day"),
-        F.round(predicted, 0).alias("predicted_min"),
+        F.round("level", 0).alias("predicted_min"),
     )
     week_low = F.min("predicted_min").over(Window.partitionBy("query_key"))
     return rows.withColumn(

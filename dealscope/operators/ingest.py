@@ -45,7 +45,10 @@ def _body_schema(items: T.DataType) -> T.StructType:
 # with the items as JSON text, each item then decoded on its own.
 _BODY = _body_schema(OFFER_ITEM)
 _BODY_TEXT_ITEMS = _body_schema(T.StringType())
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 _OBJECT_TEXT = r"^[ \t\n\r]*\{"
 
 OK, ERROR, INVALID = "ok", "error", "invalid"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.functions import is_valid_price
-from dealscope.operators.skew import HOT_MIN_ROWS, hot_key_join, hot_keys
 from dealscope.operators.stats import exact_median
 from dealscope.operators.trends import usable_by_key
 
@@ -25,22 +24,20 @@ def coverage(listings: DataFrame) -> DataFrame:
     )
 
 
-def with_phrase_median(listings: DataFrame, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+def with_phrase_median(listings: DataFrame) -> DataFrame:
     """Usable rows of non-null phrases with ``phrase_median`` and ``ratio``.
 
     The exact median of a phrase is a grouped aggregate whose partial state
     holds one count per distinct price, merged across tasks: prices are
     whole rupees, so a phrase has few distinct prices however many rows it
-    has.  The median reaches the rows through a join on the phrase, with
-    the heaviest phrases salted over many tasks (``hot_key_join``).
+    has.  The median reaches the rows through a plain join on the phrase,
+    which adaptive execution broadcasts or splits as sizes demand.
     """
     rows = listings.filter(is_valid_price("price") & F.col("search_query").isNotNull())
     medians = rows.groupBy("search_query").agg(
-        F.median("price").alias("phrase_median"), F.count(F.lit(1)).alias("_rows")
+        F.median("price").alias("phrase_median")
     )
-    hot = hot_keys(medians, ["search_query"], "_rows", min_rows=hot_min_rows)
-    joined = hot_key_join(rows, medians.drop("_rows"), ["search_query"], hot)
-    return joined.withColumn("ratio", F.col("price") / F.col("phrase_median"))
+    return rows.join(medians, "search_query").select(*rows.columns, "phrase_median").withColumn("ratio", F.col("price") / F.col("phrase_median"))
 
 
 def price_index(listings: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import deal_score, is_valid_price, recommendation, savings
 from dealscope.operators.ranking import number_rows
-from dealscope.operators.skew import HOT_MIN_ROWS, hot_key_join, hot_keys
 from dealscope.schemas import RESULT_COLUMNS
 
 PHRASE, PLATFORM = "search_query", "platform"
@@ -79,20 +78,15 @@ def phrase_range(pair_stats: DataFrame) -> DataFrame:
     )
 
 
-def score_listings(valid: DataFrame, hot_min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+def score_listings(valid: DataFrame) -> DataFrame:
     """Every usable listing with its deal score, label and savings.
 
     Each row needs its phrase's range, a table with one row per phrase.
-    The join is keyed by the phrase alone, so the rows of the heaviest
-    phrases (``hot_min_rows`` rows or more) are salted over many tasks
-    (``hot_key_join``); the range table is broadcast whenever its measured
-    size allows.
+    Adaptive execution broadcasts that table when its measured size allows
+    and otherwise splits the rows of a heavy phrase over several tasks.
     """
-    stats = platform_stats(valid)
-    ranges = phrase_range(stats).select(PHRASE, "global_min", "global_max")
-    weights = stats.groupBy(PHRASE).agg(F.sum("listings").alias("rows"))
-    hot = hot_keys(weights, [PHRASE], "rows", min_rows=hot_min_rows)
-    joined = hot_key_join(valid, ranges, [PHRASE], hot)
+    ranges = phrase_range(platform_stats(valid)).select(F.col(PHRASE).alias("_phrase"), "global_min", "global_max")
+    joined = valid.join(ranges, F.col(PHRASE).eqNullSafe(F.col("_phrase"))).drop("_phrase")
     scored = joined.withColumn("deal_score", deal_score("price", "global_min", "global_max"))
     return scored.withColumn("recommendation", recommendation("deal_score")).withColumn(
         "savings", savings("price", "global_max")

@@ -12,14 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.operators import history, ingest
 from dealscope.schemas import RETAINED_COLUMNS
 from dealscope.sources.tables import listings, responses
-from dealscope.sources.workspace import new_location, write_snapshot
+from dealscope.sources.workspace import complete_folders, new_location, write_snapshot
 
 _DAY = "_batch_day"
 
@@ -74,10 +73,10 @@ _COMMIT_SCHEMA = "response_id BIGINT, day DATE, snapshot STRING, batch INT"
 class IngestRun:
     """State of one restartable ingest run, kept under ``root``.
 
-    ``root/commits/batch=N`` holds one row per response committed by batch
-    N, with the day and the snapshot written for it.  Spark's output
-    committer makes a batch's commit rows visible all at once or not at
-    all, so after a stop the committed set is exactly what finished.
+    Each folder below ``root/commits`` holds one row per response committed
+    by a batch, with the day and the snapshot written for it.  Every attempt
+    writes a new folder and only folders whose write finished are read, so
+    after a stop at any point the committed set is exactly what finished.
     Snapshots live in new locations and are only read through a commit,
     so a half-written batch leaves nothing that a restart would read.
     """
@@ -89,13 +88,8 @@ class IngestRun:
 
     def committed(self) -> DataFrame | None:
         """Commit rows of the finished batches, or None before the first."""
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits)
-        except AnalysisException as error:
-            # No commit folder yet: this is a fresh run.
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return None
-            raise
+        finished = complete_folders(self.spark, f"{self.commits}/*")
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(*finished) if finished else None
 
     def latest_snapshot(self) -> tuple[int, str | None]:
         """Number and snapshot path of the last committed batch."""
@@ -112,8 +106,9 @@ class IngestRun:
             "response_id",
             F.lit(day).cast("date").alias("day"),
             F.lit(snapshot).alias("snapshot"),
+            F.lit(batch).cast("int").alias("batch"),
         )
-        rows.write.mode("errorifexists").parquet(f"{self.commits}/batch={batch:06d}")
+        rows.write.parquet(f"{self.commits}/{batch:06d}-{uuid.uuid4().hex[:12]}")
 
 
 def run_restartable_ingest(
@@ -135,7 +130,7 @@ def run_restartable_ingest(
     batch, snapshot = run.latest_snapshot()
     if snapshot is None:
         base = history.retain_latest(history_table, keep)
-        snapshot = f"{run.root}/snapshots/base"
+        snapshot = f"{run.root}/snapshots/base-{uuid.uuid4().hex[:12]}"
         write_snapshot(base, snapshot)
         # The base commit names the starting snapshot and no response.
         run.commit(0, None, snapshot, spark.range(1).select(F.lit(None).cast("long").alias("response_id")))

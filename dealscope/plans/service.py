@@ -110,12 +110,17 @@ def refresh_history(
 ) -> DataFrame:
     """Ingest the saved responses of the requested keys and append them to the history.
 
-    The history is then retained to ``keep`` rows per key.
+    The history is then retained to ``keep`` rows per key.  Responses whose
+    rows the history already holds are not appended again, so a repeated or
+    overlapping batch changes nothing.  (A response pushed out altogether is
+    older than all that is kept, and would be pushed out again.)
     """
     keys = latest.select(F.col("query_key").alias("_key"))
     fetched = responses_batch.join(
         keys, key_of_phrase(responses_batch["search_query"]) == F.col("_key"), "left_semi"
     )
+    held = history_table.select("response_id").filter(F.col("response_id").isNotNull()).distinct()
+    fetched = fetched.join(held, "response_id", "left_anti").select(*responses_batch.columns)
     new_rows = ingest.ingest(fetched).withColumn("date", F.col("date").cast("string"))
     return history.append_history(history_table, new_rows, keep)
 
@@ -174,6 +179,27 @@ def refresh_searches(spark: SparkSession, folder: str) -> DataFrame:
     return persist_and_read(refresh_reports(latest, new_history, stored_reports(spark, folder)), "reports")
 
 
+def search_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """What each valid search request gets back: its phrase's fresh report, or no results.
+
+    The logged searches are served as one batch first (``refresh_searches``).
+    ``status`` is ``ok`` or ``no results``; a phrase has no results if neither
+    its history nor its saved responses hold a usable price and no earlier
+    report exists.  One row per valid request, repeated phrases included.
+    """
+    asked = requests.valid_searches(search_requests(spark, folder)).select(
+        "request_id", "requested_at", "query_key"
+    )
+    store = refresh_searches(spark, folder).filter(F.size("results") > 0).select(
+        F.col("query_key").alias("_key"), "total_listings", "results", "written_at"
+    )
+    joined = asked.join(store, F.col("query_key") == F.col("_key"), "left")
+    status = F.when(F.col("_key").isNotNull(), F.lit("ok")).otherwise(F.lit("no results"))
+    return joined.select(
+        "request_id", "requested_at", "query_key", status.alias("status"), "total_listings", "results", "written_at"
+    )
+
+
 def refresh_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Audit a batch refresh: per key, retained rows it adds and rows it pushes out.
 
@@ -213,7 +239,7 @@ def refresh_history_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Rebuild the report store from the listing history.
+    """Rebuild the report store from the retained listing history.
 
     One nested report per phrase key, for the spelling searched last (its
     newest listing), with the best offers in deal order and the time of
@@ -222,7 +248,7 @@ def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -
     keys needs.  ``store`` additionally exports one JSON document per key
     there, replacing only those keys, as a file-per-key store expects.
     """
-    history_rows = listings(spark, folder)
+    history_rows = persist_and_read(history.retain_latest(listings(spark, folder)), "history").drop("query_key")
     chosen = reports.latest_spellings(history_rows)
     phrases = chosen.select(F.col("query").alias("_q"))
     rows = history_rows.join(phrases, F.col("search_query") == F.col("_q"), "left_semi")
@@ -315,7 +341,9 @@ WHERE query_key NOT IN (SELECT {key_sql('search_query')} FROM offer_listings WHE
 
 _ENTRY_ORDER = ", ".join(c for c in RESULT_COLUMNS if c != "deal_score")
 PHRASE_REPORTS_SQL = f"""
-WITH sp AS (SELECT search_query, max(observed_at) AS seen FROM offer_listings
+WITH kept AS MATERIALIZED ({retain_sql(KEYED_LISTINGS_SQL)}),
+offer_listings AS (SELECT * FROM kept),
+sp AS (SELECT search_query, max(observed_at) AS seen FROM offer_listings
             WHERE search_query IS NOT NULL GROUP BY search_query),
 k AS (SELECT *, {key_sql('search_query')} AS query_key,
              row_number() OVER (PARTITION BY {key_sql('search_query')}

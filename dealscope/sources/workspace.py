@@ -54,6 +54,16 @@ def write_snapshot(df: DataFrame, path: str, partitions: int | None = None) -> N
     df.write.mode("errorifexists").parquet(path)
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write finished, in name order.
+
+    A write cut off by a stop leaves no success marker and is passed over.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def persist_and_read(df: DataFrame, kind: str) -> DataFrame:
     """Write ``df`` to a new snapshot and return a scan of it.
 

@@ -11,12 +11,15 @@ output, so a restart from the stream checkpoint never doubles rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealscope.schemas import TABLES
+from dealscope.sources.workspace import complete_folders
 
 BATCH = "batch"
 
@@ -73,16 +76,14 @@ def run_to_end(query_writer, checkpoint: str) -> None:
 
 
 def stored_once(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` the first time, read back from there after that."""
+    """``df`` written below ``path`` the first time, read back from there after that.
+
+    Each attempt has a folder of its own, and only one that finished counts.
+    """
     spark = df.sparkSession
-    try:
-        return spark.read.schema(df.schema).parquet(path)
-    except AnalysisException as error:
-        # Not written yet: write it now.
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    if not complete_folders(spark, f"{path}/*"):
+        df.write.parquet(f"{path}/{uuid.uuid4().hex[:12]}")
+    return spark.read.schema(df.schema).parquet(complete_folders(spark, f"{path}/*")[0])
 
 
 class VersionedTable:

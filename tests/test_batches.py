@@ -7,6 +7,7 @@ from dealscope.plans import batches as B
 from dealscope.plans import history as H
 from dealscope.sources.tables import listings, responses
 from dealscope.sources.workspace import new_location
+from dealscope.streaming.tables import stored_once
 from tests.conftest import rows_of
 
 
@@ -41,3 +42,21 @@ def test_uncommitted_batch_is_redone(spark, small):
     orphan = f"{root}/snapshots/orphan"
     listings(spark, small).limit(3).write.parquet(orphan)
     assert rows_of(B.run_restartable_ingest(spark, hist, saved, root)) == expected
+
+
+def test_restart_passes_over_half_written_folders(spark, small, tmp_path):
+    expected = rows_of(H.append_and_retain_history(spark, small))
+    root = tmp_path / "run"
+    for folder in ("snapshots/base-cut", "commits/000000-cut"):
+        (root / folder / "_temporary").mkdir(parents=True)
+    source, saved = listings(spark, small), responses(spark, small)
+    B.run_restartable_ingest(spark, source, saved, str(root), stop_after=1)
+    (root / "commits/000002-cut/_temporary").mkdir(parents=True)
+    assert rows_of(B.run_restartable_ingest(spark, source, saved, str(root))) == expected
+
+
+def test_stored_once_ignores_a_cut_off_write(spark, tmp_path):
+    (tmp_path / "base" / "cut" / "_temporary").mkdir(parents=True)
+    rows = spark.range(7)
+    assert stored_once(rows, str(tmp_path / "base")).count() == 7
+    assert stored_once(spark.range(3), str(tmp_path / "base")).count() == 7

@@ -104,3 +104,15 @@ def test_ingest_has_no_python_and_no_shuffle_beyond_dedup(spark, medium):
     plan = J.explode_offers(spark, medium)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange") <= 1
+
+
+def test_numbers_and_json_are_read_strictly(spark):
+    from dealscope.functions.prices import count_or_zero, number_or_zero
+    from dealscope.operators.ingest import classify_responses
+
+    text = spark.createDataFrame([("4.5",), ("12d",), ("nan",), ("1e2",), (None,), ("N/A",)], "t string")
+    got = [tuple(r) for r in text.select(number_or_zero("t"), count_or_zero("t")).collect()]
+    assert got == [(4.5, 4), (0.0, 0), (0.0, 0), (100.0, 100), (0.0, 0), (0.0, 0)]
+    bodies = ['{"shopping_results": []}', "{'shopping_results': []}", '{"shopping_results": [{"price": NaN}]}']
+    rows = spark.createDataFrame([(i, "q", None, b) for i, b in enumerate(bodies)], "response_id long, search_query string, fetched_at timestamp_ntz, body string")
+    assert [r.status for r in classify_responses(rows).orderBy("response_id").collect()] == ["ok", "invalid", "invalid"]

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import re
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from dealscope.operators import clusters, forecast
 from dealscope.plans import insights
 from dealscope.schemas import LISTINGS
 from dealscope.sources.tables import listings
+from tests.conftest import data_root
 
 
 def _components(edges):
@@ -61,37 +67,65 @@ def test_clusters_cover_every_titled_listing(spark, small):
     assert out.count() == titled
 
 
-def test_forecast_line_matches_least_squares(spark, small):
+def test_clusters_keep_products_apart(spark):
+    titles = [
+        "Crispo Air Fryer 4L Black", "Crispo Air Fryer 4L White", "Crispo Air Fryer 6L Black",
+        "Blue Cotton Kurta for Men", "Zorvik X2 Pro Back Cover", "Zorvik X2 Pro Charger", "Zorvik X2 Pro",
+    ]
+    rows = [(t, "q", "S", 100.0 + i, 0.0, 0, "", "l", "d", None, 1, i) for i, t in enumerate(titles)]
+    cid = {r.product_name: r.cluster_id for r in clusters.match_clusters(spark.createDataFrame(rows, LISTINGS)).collect()}
+    assert len({cid[t] for t in titles[2:]}) == 5
+    assert cid[titles[0]] not in {cid[t] for t in titles[2:]}
+
+
+def test_clusters_mix_no_models(spark, medium):
+    out = insights.product_match_clusters(spark, medium).select("cluster_id", "product_name").distinct().collect()
+    models = {}
+    for r in out:
+        words = frozenset(w for w in re.findall(r"[a-z0-9]+", r.product_name.lower()) if re.search("[0-9]", w))
+        models.setdefault(r.cluster_id, set()).add(words)
+    assert sum(len(m) > 1 for m in models.values()) <= 0.02 * len(models)
+
+
+def test_forecast_matches_weighted_sums(spark, small):
     lows = forecast.daily_lows(listings(spark, small))
     fits = {r.query_key: r for r in forecast.fit_trends(lows).collect()}
     series = {}
     for r in lows.collect():
-        series.setdefault(r.query_key, []).append((r.day, r.day_min, r.x))
-    for key, fit in fits.items():
-        pts = [(x, y) for d, y, x in series[key] if (fit.last_day - d).days < forecast.WINDOW_DAYS]
-        assert len(pts) == fit.history_days
-        if len(pts) >= 2 and len({x for x, _ in pts}) > 1:
-            slope, intercept = np.polyfit([p[0] for p in pts], [p[1] for p in pts], 1)
-            assert abs(slope - fit.slope) <= 1e-6 * max(1.0, abs(slope))
-            assert abs(intercept - fit.intercept) <= 1e-6 * max(1.0, abs(intercept))
-
-
-def test_forecast_held_out_week(spark, medium):
-    """Fit on all but the last week of each key, then score the held-out week."""
-    lows = forecast.daily_lows(listings(spark, medium))
-    cut = lows.groupBy("query_key").agg({"day": "max"}).withColumnRenamed("max(day)", "end")
-    joined = lows.join(cut, "query_key")
-    train = joined.filter("day <= date_sub(end, 7)").drop("end")
-    test = joined.filter("day > date_sub(end, 7)").drop("end")
-    preds = forecast.forecast(train)
-    scored = preds.join(test, (preds.query_key == test.query_key) & (preds.forecast_day == test.day))
-    rows = scored.select("predicted_min", "day_min", "last_min").collect()
-    assert rows
-    model = np.median([abs(r.predicted_min - r.day_min) / r.day_min for r in rows])
-    naive = np.median([abs(r.last_min - r.day_min) / r.day_min for r in rows])
-    assert np.isfinite(model) and np.isfinite(naive)
-    assert model <= naive + 0.05
-    assert model < 0.25
+        series.setdefault(r.query_key, []).append((r.x, r.day_min))
+    assert fits.keys() == series.keys()
+    for key, points in series.items():
+        x, y = np.array(points).T
+        weight = 0.5 ** ((x.max() - x) / forecast.HALF_LIFE_DAYS)
+        assert fits[key].history_days == len(points)
+        assert np.isclose(fits[key].level, np.average(y, weights=weight))
+        if len(points) > 1:
+            slope = np.polyfit(x - x.max(), y, 1, w=np.sqrt(weight))[0]
+            assert np.isclose(fits[key].slope, slope, rtol=1e-4, atol=1e-4)
+
+
+def test_forecast_beats_repeating_the_last_price(spark):
+    """Forecast several held-out weeks from what was known before each."""
+    lows = forecast.daily_lows(listings(spark, os.path.join(data_root(), "sf0.1"))).cache()
+    end = lows.agg({"day": "max"}).first()[0]
+    rows = []
+    for back in (7, 21, 35, 49):
+        cut = end - dt.timedelta(days=back)
+        train = lows.where(F.col("day") <= F.lit(cut))
+        # the forecast starts after the newest day it is given
+        newest = train.agg({"day": "max"}).first()[0]
+        assert newest <= cut
+        made = forecast.forecast(train)
+        scored = made.join(lows, (made.query_key == lows.query_key) & (made.forecast_day == lows.day))
+        rows += scored.select("predicted_min", "day_min", "last_min").collect()
+    assert len(rows) > 300
+    model, repeated = (np.mean([abs(r[k] - r.day_min) / r.day_min for r in rows]) for k in ("predicted_min", "last_min"))
+    assert model < repeated
+    assert model < 0.1
+
+
+def test_forecast_covers_the_week_after_the_data(spark, medium):
     out = insights.price_forecast_next_week(spark, medium)
-    per_key = out.groupBy("query_key").count().collect()
-    assert all(r["count"] == forecast.HORIZON_DAYS for r in per_key)
+    newest = forecast.daily_lows(listings(spark, medium)).agg({"day": "max"}).first()[0]
+    days = {r[0] for r in out.select("forecast_day").distinct().collect()}
+    assert days == {newest + dt.timedelta(days=k) for k in range(1, forecast.HORIZON_DAYS + 1)}

@@ -138,3 +138,24 @@ WHERE query_key IN ({requested})"""
 def test_refresh_history_changes_match_sql(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     assert_matches_sql(S.refresh_history_changes(spark, folder), folder, S.REFRESH_HISTORY_CHANGES_SQL)
+
+
+def test_a_second_refresh_changes_nothing(spark, small):
+    latest = S.requested_phrases(search_requests(spark, small))
+    once = S.persist_and_read(S.refresh_history(latest, responses(spark, small), listings(spark, small)), "t")
+    again = S.refresh_history(latest, responses(spark, small), once.drop("query_key"))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, once.collect()))
+
+
+def test_every_valid_search_gets_one_reply(spark, medium):
+    asked = {r.request_id: r.query_key for r in req.valid_searches(search_requests(spark, medium)).collect()}
+    replies = S.search_replies(spark, medium).collect()
+    assert sorted(r.request_id for r in replies) == sorted(asked)
+    assert {r.status for r in replies} == {"ok", "no results"}
+    for r in replies:
+        assert r.query_key == asked[r.request_id]
+        assert (r.status == "ok") == bool(r.results)
+
+
+def test_phrase_reports_hold_at_most_a_keys_history(spark, medium):
+    assert S.phrase_reports(spark, medium).agg(F.max(F.size("results"))).first()[0] <= 50
