@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.components import connected_components, forest
 from dealscope.llm.exchange import BLOCK_ROWS, address, heads_and_parts, joined
-from dealscope.llm.wordhash import WordHasher, hash_ngrams, text_chunks
+from dealscope.llm.wordhash import WordHasher, hash_ngrams, release_memory, text_chunks
 from dealscope.sources.workspace import persist_and_read
 
 BUCKET_BYTES = 8 << 20  # text whose n-grams one counting bucket receives
@@ -101,6 +101,7 @@ def _count_bucket(key: tuple, table: pa.Table) -> pa.Table:
     """Keep a bucket's n-grams that occur in two texts or more, with the number of texts."""
     if key[0].as_py() < 0:
         return table.drop_columns("bucket").append_column("uses", pa.nulls(len(table), pa.binary())).cast(_SHARED)
+    release_memory()
     blobs = table.column("gram").to_pylist()
     gram = np.frombuffer(b"".join(blobs), np.uint32)
     order = np.argsort(gram)
@@ -126,6 +127,7 @@ def _profiles(least: int, whole: int) -> Callable[[pa.Table], pa.Table]:
     """Put a block's shared n-grams back to its texts; texts that can have a partner keep them."""
 
     def run(table: pa.Table) -> pa.Table:
+        release_memory()
         head, rest = heads_and_parts(table, "ids")
         ids, text_keys, sizes, set_keys = (head.column(k).chunk(0).values for k in ("ids", "text_keys", "sizes", "set_keys"))
         owner, gram, uses = joined(rest, "owner", np.uint16), joined(rest, "gram", np.uint64), joined(rest, "uses", np.uint32)
