@@ -39,6 +39,16 @@ def load_pieces(path: str) -> dict[str, list]:
     return {"pieces": [p.piece for p in model.pieces], "scores": [p.score for p in model.pieces], "types": [p.type for p in model.pieces]}
 
 
+def _marked_words(text: str) -> list[str]:
+    """Words of a text, each without the first of the marks before it."""
+    if not text:
+        return []
+    words = text.replace(MARK, " ").split(" ")
+    if "" not in words:
+        return words
+    return [w[1:] for w in re.findall(f"{MARK}+[^{MARK}]*", MARK + text.replace(" ", MARK))]
+
+
 class PieceCodec:
     """Encoder and decoder for one model."""
 
@@ -50,13 +60,10 @@ class PieceCodec:
         self.scores = scores
         self.unknown = types.index(self.UNKNOWN)
         self.bytes = {int(p[3:5], 16): i for i, (p, t) in enumerate(zip(pieces, types, strict=True)) if t == self.BYTE}
-        sizes: dict[str, set[int]] = {}
-        for piece in self.ids:
-            sizes.setdefault(piece[-2:], set()).add(len(piece))
-        #: lengths of the pieces that end in two given characters, the longest first
-        self.endings = {end: sorted(found - {1}, reverse=True) for end, found in sizes.items() if len(end) == 2}
+        self.begins = {piece[:n] for piece in self.ids for n in range(1, len(piece) + 1)}
+        self.steps: dict[str, tuple[str, list]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[str]:
         """Segment a word by joining the best-scored neighbours first, the leftmost among equals."""
@@ -91,7 +98,8 @@ class PieceCodec:
         found = self.apart[last, piece] = self.merge(last + piece) == ([last, piece] if last else [piece])
         return found
 
-    def _ids(self, parts: list[str]) -> tuple[int, ...]:
+    def _codes(self, parts: list[str]) -> bytes:
+        """Numbers of some pieces, four bytes each; a character without a piece becomes its bytes."""
         out = []
         for part in parts:
             if (piece := self.ids.get(part)) is not None:
@@ -100,48 +108,69 @@ class PieceCodec:
                 out += [self.bytes[b] for b in part.encode("utf-8", "surrogatepass")]
             else:
                 out.append(self.unknown)
-        return tuple(out)
+        return np.array(out, np.int32).tobytes()
+
+    def _step(self, text: str) -> tuple[str, list]:
+        """The longest end of ``text`` that some piece begins with, and the pieces of several characters that end there."""
+        if len(self.steps) > 300_000:
+            self.steps.clear()
+        open_end = next((text[k:] for k in range(len(text)) if text[k:] in self.begins), "")
+        endings = [open_end[k:] for k in range(len(open_end) - 1) if open_end[k:] in self.ids]
+        found = self.steps[text] = (open_end, [(len(piece), piece, self._codes([piece])) for piece in endings])
+        return found
 
     def learn(self, words: list[str]) -> None:
-        """Segment sorted distinct words, keeping the forward state of the prefix shared with the word before."""
-        last, previous, ids = [""], "", self.ids
+        """Segment sorted distinct words, given without their first mark.
+
+        The lists hold the forward state of each prefix of the current word:
+        the end that may grow into a piece, the last piece of the best
+        segmentation, and that piece's number.  The next word keeps the states
+        of the prefix that both share.
+        """
+        opened, last, codes = ["", self._step(MARK)[0]], ["", MARK], [b"", self._codes([MARK])]
+        previous, steps, apart, single = "", self.steps, self.apart, {}
         for word in words:
-            if word.startswith(MARK + MARK):  # pieces of several marks have equal scores, which only whole words settle
-                self.known[word] = self._ids(self.merge(word))
+            if word.startswith(MARK):  # pieces of several marks have equal scores, which only whole words settle
+                self.known[word] = self._codes(self.merge(MARK + word))
                 continue
             shared = 0
             for a, b in zip(previous, word, strict=False):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for size in self.endings.get(word[end - 2 : end], ()) if end > 1 else ():
-                    if size <= end and (piece := word[end - size : end]) in ids:
-                        before = last[end - size]
-                        if (fits := self.apart.get((before, piece))) is None:
-                            fits = self._may_follow(before, piece)
-                        if fits:
-                            last.append(piece)
-                            break
+            del opened[shared + 2 :], last[shared + 2 :], codes[shared + 2 :]
+            state = opened[-1]
+            for char in word[shared:]:
+                state, endings = steps.get(state + char) or self._step(state + char)
+                for size, piece, code in endings:
+                    before = last[-size]
+                    if (fits := apart.get((before, piece))) is None:
+                        fits = self._may_follow(before, piece)
+                    if fits:
+                        codes.append(code)
+                        last.append(piece)
+                        break
                 else:
-                    last.append(word[end - 1])
-            parts, end = [], len(word)
+                    if (code := single.get(char)) is None:
+                        code = single[char] = self._codes([char])
+                    codes.append(code)
+                    last.append(char)
+                opened.append(state)
+            parts, end = [], len(word) + 1
             while end:
-                parts.append(last[end])
+                parts.append(codes[end])
                 end -= len(last[end])
-            self.known[word] = self._ids(parts[::-1])
+            self.known[word] = b"".join(parts[::-1])
             previous = word
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the number of each text."""
-        split = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+").findall
-        words = [split(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        words = [_marked_words(t) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self.learn(sorted(set(chain.from_iterable(words)) - self.known.keys()))
-        found = [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
-        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+        found = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        return np.frombuffer(b"".join(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
     def decode(self, ids: list[int]) -> str:
         """Text of a list of piece ids."""
