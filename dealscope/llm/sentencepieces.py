@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 KNOWN_WORDS = 400_000  # words whose pieces a task remembers
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 4 << 20  # text whose words are sorted together; more text shares more prefixes
 
 
 def load_pieces(path: str) -> dict[str, list]:
