@@ -14,8 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Texts without any of these cannot hold a known sentence.
-CUE = r"(?i)licen[cs]|permission is|redistributi|warrant|public domain|spdx"
+#: Texts without any of these cannot hold a known sentence.  Words of a notice may be parted by line breaks and comment marks.
+CUE = r"(?i)licen[cs]|permission|redistributi|endorse|software\W+is\W+provided|public\W+domain|creative\W+commons|\bcc0|\bcc[ -]by|spdx"
+# A sentence ends at a full stop, at a line without words, and where a notice's list of conditions begins.
+# A stop after an abbreviation ends one only before a capital or a figure.
+_END = re.compile(
+    r"(?<![Ii]nc)(?<![Ll]td)(?<![Cc]orp)(?<![Cc]o)(?<![ ,(]v)[.!](?=\s|$)|[.!](?=\s+[^a-z\d\s]|\s*$)"
+    r"|\n[\s/*#;]*\n|(?:(?<=\smet)|(?<=conditions)):(?=\s)"
+)
+# Comment and list marks before the words of a line.
+_MARKS = re.compile(r"^[\s/*#;>%\u2022-]*(?:\(?\w\)\s)?\s*")
 
 # Version numbers and names that licence notices use.
 _NAMES = [
@@ -73,41 +81,47 @@ class LicenseRules:
         self.sentences = [(name, re.compile(pattern)) for name, pattern in _SENTENCES.items()]
         self.version = re.compile(r"version (\d(?:\.\d)?)( of the licen[cs]e, or (?:\(at your option\) )?any later version)?")
 
-    def identify(self, sentence: str) -> str | None:
-        """Identifier of a sentence: a notice's sentence, or ``is:`` and the licence that it names."""
-        text = re.sub(r"[\s/*#;]+(?=\s|$)|^[\s/*#;]+", " ", sentence.lower())
-        text = re.sub(r"\s+", " ", text.replace("\\u201c", '"').replace("\\u201d", '"')).strip(" .!")
-        if found := self.tag.search(text):
-            return "is:" + sentence[sentence.lower().find(found[1]) :][: len(found[1])]
+    def identify(self, text: str, begin: int, end: int) -> str | None:
+        """Identifier of a part of a lower-case text: a notice's sentence, or ``is:`` and the licence that it names."""
         for name, pattern in self.sentences:
-            if found := pattern.fullmatch(text):
+            if found := pattern.fullmatch(text, begin, end):
                 if name != "free-software":
                     return name
                 family = {"affero ": "AGPL", "lesser ": "LGPL"}.get(found["family"], "GPL")
-                version = self.version.search(text)
+                version = self.version.search(text, begin, end)
                 return f"is:{family}" + (f"-{version[1]}{'+' if version[2] else ''}" if version else "")
         for name, pattern in self.names:
-            if found := pattern.fullmatch(text):
+            if found := pattern.fullmatch(text, begin, end):
                 parts = found.groupdict()
                 version = (parts.get("version") or "").upper().replace(" ", "-")
                 name = name.format(version) if version else name.replace("-{}", "").replace("{}-", "")
                 return "is:" + name + (f"-{parts['number']}" if parts.get("number") else "") + ("+" if parts["later"] else "")
         return None
 
+    def sentence(self, whole: str) -> list[str]:
+        """Identifiers found in a sentence: of all of it, of its end from some line on, or of single lines."""
+        lines = [" ".join(_MARKS.sub("", line).rstrip(" \t\r/*#").split()) for line in whole.split("\n")]
+        lines = [line for line in lines if line]
+        original = " ".join(lines).rstrip(" .!")
+        # the dotted capital I is the one letter that grows when lowered
+        text = original.replace("\u0130", "I").lower().replace("\u201c", '"').replace("\u201d", '"')
+        known, begin = [], 0
+        for line in lines:
+            end = min(begin + len(line), len(text))
+            if found := self.tag.search(text, begin, end):
+                known.append("is:" + original[found.start(1) : found.end(1)])
+            elif found := self.identify(text, begin, len(text)):
+                return [*known, found]
+            elif found := self.identify(text, begin, end):
+                known.append(found)
+            begin = end + 1
+        return known
+
     def scan(self, text: str) -> tuple[list[str], list[str]]:
         """Licences of a text in the order found, and the identifiers of all its known sentences."""
-        known, end = [], 0
-        for cue in self.cue.finditer(text):
-            if cue.start() < end:
-                continue
-            # the sentence around the cue, or the line if it is one by itself
-            begin = max(text.rfind(". ", 0, cue.start()) + 1, text.rfind("\n\n", 0, cue.start()) + 1, end)
-            stop = re.compile(r"[.!](?=\s|$)|\n\s*\n|$").search(text, cue.end())
-            end = stop.end()
-            whole = text[begin:end]
-            line = text[max(text.rfind("\n", 0, cue.start()) + 1, begin) : end]
-            if found := self.identify(whole) or self.identify(line) or self.identify(line.split("\n")[0]):
-                known.append(found)
+        if not self.cue.search(text):
+            return [], []
+        known = [name for whole in _END.split(text) for name in self.sentence(whole)]
         return self.licences(known), known
 
     @staticmethod

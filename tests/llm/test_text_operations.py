@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dealscope.llm import queries
 from dealscope.llm.language_id import language_of, train_language_trees
-from dealscope.llm.license_scan import licenses_of
+from dealscope.llm.license_scan import LicenseRules, licenses_of
 from dealscope.llm.lm_scoring import language_model_scores
 from dealscope.llm.ngram_join import near_duplicate_groups, one_of_each_group
 from dealscope.llm.packing import CAPACITIES, pack_sequences
@@ -178,6 +178,53 @@ def test_licences_of_notices(spark):
     assert got == {i: names for i, (_, names) in enumerate(texts)}
 
 
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
+BSD = """Copyright (c) 2020, Example Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+    * Redistributions of source code must retain the above copyright notice,
+      this list of conditions and the following disclaimer.
+    * Redistributions in binary form must reproduce the above copyright notice,
+      this list of conditions and the following disclaimer in the documentation
+      and/or other materials provided with the distribution.
+"""
+NO_ENDORSEMENT = """    * Neither the name of Example Inc. nor the names of its contributors may
+      be used to endorse or promote products derived from this software without
+      specific prior written permission.
+"""
+ISC = f"""Copyright (c) 2020, Example
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+{AS_IS}"""
+MIT = f"""Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+{AS_IS}"""
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# "])
+def test_every_sentence_of_a_notice_counts(mark):
+    conditions = ["source-and-binary", "keep-in-source", "keep-in-binary"]
+    notices = [
+        (BSD, ["BSD-2-Clause"], conditions),
+        (BSD + NO_ENDORSEMENT, ["BSD-3-Clause"], [*conditions, "no-endorsement"]),
+        (ISC, ["ISC"], ["use-copy-modify", "as-is"]),
+        (MIT, ["MIT"], ["free-of-charge", "notice-in-copies", "as-is"]),
+    ]
+    for notice, names, sentences in notices:
+        text = "\n".join(mark + line for line in notice.split("\n"))
+        assert LicenseRules().scan(text) == (names, sentences)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert near_duplicate_groups(none).isEmpty()
