@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Texts without any of these cannot hold a known sentence.  Words of a notice may be parted by line breaks and comment marks.
-CUE = r"(?i)licen[cs]|permission|redistributi|endorse|software\W+is\W+provided|public\W+domain|creative\W+commons|\bcc0|\bcc[ -]by|spdx"
+CUE = r"(?i)licen[cs]|permission|redistributi|endorse|software\W+is\W+provided|public\W+domain|creative\W+commons|waived|\bcc0|\bcc[ -]by|spdx"
 # A sentence ends at a full stop, at a line without words, and where a notice's list of conditions begins.
 # A stop after an abbreviation ends one only before a capital or a figure.
 _END = re.compile(
@@ -33,40 +33,61 @@ _NAMES = [
     ("GPL-{}", r"gnu general public licen[cs]e,?(?: version| v\.?)? ?(?P<version>[123])(?:\.0)?"),
     ("MPL-{}", r"mozilla public licen[cs]e,?(?: version| v\.?)? ?(?P<version>[12]\.[01])"),
     ("EPL-{}", r"eclipse public licen[cs]e,?(?: version| v\.?| -)? ?(?P<version>[12]\.0)"),
-    ("CC-{}", r"(?:cc|creative commons)[ -](?P<version>(?:by|attribution)(?:[ -](?:nc|noncommercial))?(?:[ -](?:sa|nd|sharealike|noderivatives|noderivs))?)(?: (?:international|public) licen[cs]e)?[ -]?(?P<number>[1-4]\.0)?"),
+    (
+        "CC-{}",
+        r"(?:cc|creative commons)[ -](?P<version>(?:by|attribution)(?:[ -](?:nc|noncommercial))?(?:[ -](?:sa|nd|sharealike|noderivatives|noderivs))?)"
+        r"(?: (?:(?:international|public) )?licen[cs]e)?(?:[ -]?(?P<number>[1-4]\.0))?(?: (?:international|unported|generic))?(?: public)?(?: licen[cs]e)?",
+    ),
     ("CC0-1.0", r"(?:cc0|creative commons zero)(?:[ -]1\.0)?"),
-    ("BSD-{}-Clause", r"(?P<version>[234])-clause bsd licen[cs]e|(?:new|simplified) bsd licen[cs]e"),
+    ("BSD-{}-Clause", r"(?:bsd )?(?P<version>[234])-clause(?: bsd)? licen[cs]e"),
+    ("BSD-3-Clause", r"(?:new|revised|modified) bsd licen[cs]e"),
+    ("BSD-2-Clause", r"simplified bsd licen[cs]e"),
     ("BSD", r"bsd licen[cs]e"),
     ("MIT", r"(?:mit|expat)(?:/x11)? licen[cs]e"),
     ("ISC", r"isc licen[cs]e"),
     ("Unlicense", r"(?:the )?unlicen[cs]e"),
 ]
 _GRANT = (
-    r"(?:this|the)? ?(?:\w+ ){0,3}?(?:is |are )?(?:dual-)?(?:licen[cs]ed|released|distributed|published|made available|available|provided) "
-    r"(?:to you )?(?:under|according to)(?: the)?(?: terms of)?(?: the)?(?: conditions of)?(?: the)? "
+    r"(?:this program and the accompanying materials |(?:this|the)? ?(?:\w+ ){0,3}?)(?:is |are )?"
+    r"(?:(?:dual-)?(?:licen[cs]ed|released|distributed|published|made available|available|provided) (?:to you )?(?:under|according to)|subject to)"
+    r"(?: the)?(?: terms of)?(?: the)?(?: conditions of)?(?: the| an?)? "
 )
+# What may follow a licence's name.
+_REST = r"(?P<later>(?: or|,? or \(at your option\)) any later version)?[^a-z]*(?:licen[cs]e)?(?:,? ?which (?:is available|accompanies) .*)?"
+_CC_PARTS = {"attribution": "by", "noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd", "noderivs": "nd"}
 # Sentences of full notices, normalised, by identifier.
 _SENTENCES = {
+    "apache-2": r"(?:\S+ ){0,8}?licen[cs]e[sd] (?:\S+ ){0,6}?under the apache licen[cs]e,? version 2\.0,? \(the \"?licen[cs]e\"?\)"
+    r"(?:[;,]? you may not use .* except in compliance with the licen[cs]e)?",
     "may-not-use": r"you may not use this file except in compliance with the licen[cs]e",
-    "as-is-basis": r"unless required by applicable law or agreed to in writing, software distributed under the licen[cs]e is distributed on an \"?as is\"? basis.*",
+    "as-is-basis": r"unless required by applicable law or agreed to in writing, software distributed under the licen[cs]e is distributed on an [\"'`]*as is[\"'`]* basis.*",
     "free-of-charge": r"permission is hereby granted, free of charge, to any person obtaining a copy of this software.*",
-    "notice-in-copies": r"the above copyright notice and this permission notice shall be included in all copies.*",
-    "as-is": r"(?:the|this) software is provided (?:by .* )?\"?as is\"?.*",
-    "use-copy-modify": r"permission to use, copy, modify, and/or distribute this software for any purpose.*",
+    "notice-in-copies": r"the above copyright notice and this permission notice(?: \(including the next paragraph\))? shall be included in all copies.*",
+    "as-is": r"(?:the|this) software is provided (?:by .* )?[\"'`]*as is\b.*",
+    "use-without-conditions": r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted",
+    "use-copy-modify": r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose.*",
     "source-and-binary": r"redistribution and use in source and binary forms.*",
     "keep-in-source": r"redistributions of source code must retain the above copyright notice.*",
     "keep-in-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
+    "name-in-advertising": r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment.*",
     "no-endorsement": r"neither the name of .* may be used to endorse or promote products.*",
-    "free-software": r"(?:this program|this library|it|\w+) is free software[:;,] you can redistribute it and/or modify it under the terms of the gnu (?P<family>affero |lesser )?general public licen[cs]e.*",
+    "free-software": r"(?:\S+ ){1,6}?is free software[:;,]? you can redistribute it and/or modify it under the terms of "
+    r"(?:version \d(?:\.\d)? of )?the gnu (?P<family>affero |lesser |library )?general public licen[cs]e.*",
+    "waived-rights": r"to the extent possible under law, .* waived all copyright and related or neighbou?ring rights to .*",
     "public-domain": r"this is free and unencumbered software released into the public domain",
 }
 # Ordered rules: identifiers that follow each other (others may lie between), and the licence they state.
 _RULES = [
+    (("apache-2", "as-is-basis"), "Apache-2.0"),
+    (("apache-2",), "Apache-2.0"),
+    (("source-and-binary", "keep-in-source", "keep-in-binary", "name-in-advertising", "no-endorsement"), "BSD-4-Clause"),
     (("source-and-binary", "keep-in-source", "keep-in-binary", "no-endorsement"), "BSD-3-Clause"),
     (("source-and-binary", "keep-in-source", "keep-in-binary"), "BSD-2-Clause"),
     (("free-of-charge", "notice-in-copies"), "MIT"),
     (("free-of-charge",), "MIT"),
+    (("use-without-conditions",), "0BSD"),
     (("use-copy-modify",), "ISC"),
+    (("waived-rights",), "CC0-1.0"),
     (("public-domain",), "Unlicense"),
 ]
 
@@ -76,10 +97,10 @@ class LicenseRules:
 
     def __init__(self) -> None:
         self.cue = re.compile(CUE)
-        self.names = [(name, re.compile(f"(?:{_GRANT})?(?:{pattern})(?P<later>(?: or|,? or \\(at your option\\)) any later version)?[^a-z]*(?:licen[cs]e)?")) for name, pattern in _NAMES]
+        self.names = [(name, re.compile(f"(?:{_GRANT})?(?:{pattern}){_REST}")) for name, pattern in _NAMES]
         self.tag = re.compile(r"spdx-licen[cs]e-identifier: ?([\w.+-]+(?: (?:and|or|with) [\w.+-]+)*)")
         self.sentences = [(name, re.compile(pattern)) for name, pattern in _SENTENCES.items()]
-        self.version = re.compile(r"version (\d(?:\.\d)?)( of the licen[cs]e, or (?:\(at your option\) )?any later version)?")
+        self.version = re.compile(r"version (\d(?:\.\d)?)((?: of the licen[cs]e)?,? or (?:\(at your option\) )?any later version)?")
 
     def identify(self, text: str, begin: int, end: int) -> str | None:
         """Identifier of a part of a lower-case text: a notice's sentence, or ``is:`` and the licence that it names."""
@@ -87,13 +108,13 @@ class LicenseRules:
             if found := pattern.fullmatch(text, begin, end):
                 if name != "free-software":
                     return name
-                family = {"affero ": "AGPL", "lesser ": "LGPL"}.get(found["family"], "GPL")
+                family = {"affero ": "AGPL", "lesser ": "LGPL", "library ": "LGPL"}.get(found["family"], "GPL")
                 version = self.version.search(text, begin, end)
                 return f"is:{family}" + (f"-{version[1]}{'+' if version[2] else ''}" if version else "")
         for name, pattern in self.names:
             if found := pattern.fullmatch(text, begin, end):
                 parts = found.groupdict()
-                version = (parts.get("version") or "").upper().replace(" ", "-")
+                version = "-".join(_CC_PARTS.get(part, part) for part in re.split("[ -]", parts.get("version") or "")).upper()
                 name = name.format(version) if version else name.replace("-{}", "").replace("{}-", "")
                 return "is:" + name + (f"-{parts['number']}" if parts.get("number") else "") + ("+" if parts["later"] else "")
         return None

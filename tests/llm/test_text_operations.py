@@ -225,6 +225,53 @@ def test_every_sentence_of_a_notice_counts(mark):
         assert LicenseRules().scan(text) == (names, sentences)
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GNU = """This {} is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {} as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY."""
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "// "])
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        (APACHE, "Apache-2.0"),
+        ("The ASF licenses this file\nto you under the Apache License, Version 2.0 (the\n\u201cLicense\u201d); you may not use this file except in compliance\nwith the License.", "Apache-2.0"),
+        (GNU.format("program", ";", "General Public License", 2), "GPL-2+"),
+        (GNU.format("program", ":", "General Public License", 3), "GPL-3+"),
+        (GNU.format("library", ";", "Lesser General Public\nLicense", "2.1"), "LGPL-2.1+"),
+        (GNU.format("library", ";", "Library General Public\nLicense", "2"), "LGPL-2+"),
+        (GNU.format("program", ":", "Affero General Public License", 3), "AGPL-3+"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+        ("This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/", "EPL-2.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("To the extent possible under law, the author has waived all copyright\nand related or neighboring rights to this work.", "CC0-1.0"),
+        ("BSD 3-Clause License\n\n" + BSD + NO_ENDORSEMENT, "BSD-3-Clause"),
+        ("MIT License\n\n" + MIT, "MIT"),
+        ("ISC License\n\n" + ISC, "ISC"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.", "0BSD"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ],
+)
+def test_published_notices_name_their_licence(notice, name, mark):
+    text = "\n".join(mark + line for line in notice.split("\n"))
+    assert LicenseRules().scan(text)[0] == [name]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert near_duplicate_groups(none).isEmpty()
