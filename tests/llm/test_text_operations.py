@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ import corpus_pipeline
 from dealscope.llm import queries
 from dealscope.llm.language_id import language_of, train_language_trees
 from dealscope.llm.license_scan import LicenseRules, licenses_of
-from dealscope.llm.lm_scoring import language_model_scores
+from dealscope.llm.lm_scoring import ORDERS, SLOT_BITS, _count_bits, language_model_scores
 from dealscope.llm.ngram_join import near_duplicate_groups, one_of_each_group
 from dealscope.llm.packing import CAPACITIES, pack_sequences
 from dealscope.llm.quality import quality_of, train_quality_model
@@ -91,6 +92,15 @@ def test_word_scores_equal_their_formula(docs):
     assert all(r.train_tokens == total and r.score < 0 for r in got)
 
 
+def test_every_byte_sequence_counts_for_every_order():
+    grams = pa.RecordBatch.from_pydict({"gram": [0x616263646566, 0x786263646566, 0x7A7A7A7A7A7A], "uses": [1, 1, 5]})
+    found = pa.Table.from_batches(_count_bits(iter([grams]))).to_pydict()
+    total = Counter()
+    for slot, uses in zip(found["slot"], found["uses"], strict=True):
+        total[1 + (slot >> (SLOT_BITS + 1))] += uses
+    assert total == {order: 8 * 7 for order in ORDERS}
+
+
 def test_languages_of_held_out_documents(spark, medium):
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
     held = queries.document_languages(spark, medium).where("held_out").collect()
