@@ -9,7 +9,6 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ import corpus_pipeline
 from dealscope.llm import queries
 from dealscope.llm.language_id import language_of, train_language_trees
 from dealscope.llm.license_scan import LicenseRules, licenses_of
-from dealscope.llm.lm_scoring import ORDERS, SLOT_BITS, _count_bits, language_model_scores
+from dealscope.llm.lm_scoring import ORDERS, bit_counts, language_model_scores, tally
 from dealscope.llm.ngram_join import near_duplicate_groups, one_of_each_group
 from dealscope.llm.packing import CAPACITIES, pack_sequences
 from dealscope.llm.quality import quality_of, train_quality_model
@@ -93,12 +92,18 @@ def test_word_scores_equal_their_formula(docs):
 
 
 def test_every_byte_sequence_counts_for_every_order():
-    grams = pa.RecordBatch.from_pydict({"gram": [0x616263646566, 0x786263646566, 0x7A7A7A7A7A7A], "uses": [1, 1, 5]})
-    found = pa.Table.from_batches(_count_bits(iter([grams]))).to_pydict()
-    total = Counter()
-    for slot, uses in zip(found["slot"], found["uses"], strict=True):
-        total[1 + (slot >> (SLOT_BITS + 1))] += uses
-    assert total == {order: 8 * 7 for order in ORDERS}
+    draw = np.random.Generator(np.random.PCG64(5))
+    gram = np.unique(sum(draw.integers(97, 101, 3000).astype(np.uint64) << np.uint64(8 * k) for k in range(6)))
+    uses = draw.integers(1, 3, len(gram))
+    for order in ORDERS:
+        seen = Counter()
+        for g, n in zip(gram.tolist(), uses.tolist(), strict=True):
+            for bit in range(8):
+                seen[(g & ((1 << 8 * (order + 1)) - 1)) >> bit, bit] += n
+        for bit, (_, zeros, ones) in zip(reversed(range(8)), bit_counts(gram & np.uint64((1 << 8 * (order + 1)) - 1), tally(gram, uses, order)), strict=True):
+            prefix = [((g & ((1 << 8 * (order + 1)) - 1)) >> bit) & ~1 for g in gram.tolist()]
+            assert zeros.tolist() == [seen[x, bit] for x in prefix]
+            assert ones.tolist() == [seen[x | 1, bit] for x in prefix]
 
 
 def test_languages_of_held_out_documents(spark, medium):
