@@ -5,7 +5,8 @@ threshold.  The job returns each text's group of linked texts.
 
 1. Every text becomes a set of n-gram hashes.  Hash ranges are dealt to
    buckets, which count each n-gram over all texts and send back those that
-   occur more than once.  An n-gram of one text can be in no intersection, so
+   occur more than once.  A block of texts sends each n-gram once, with the
+   number of its texts, so a common one weighs no more than others.  An n-gram of one text can be in no intersection, so
    the later steps only carry shared ones.
 2. A text with too few shared n-grams has no partner.  The others are ordered
    rarest n-gram first; similar sets must then meet in the first few (their
@@ -36,15 +37,16 @@ BLOCK_GRAMS = 1 << 20  # n-grams gathered before a task sends them to the bucket
 TREE_SETS = 4_096  # sets in one tree; larger blocks are split
 
 _REQUEST = pa.schema(
-    [("bucket", pa.int64()), ("block", pa.int64()), ("owner", pa.binary()), ("gram", pa.binary())]
+    [("bucket", pa.int64()), ("block", pa.int64()), ("place", pa.binary()), ("gram", pa.binary()), ("uses", pa.binary())]
     + [(name, pa.list_(pa.int64())) for name in ("ids", "text_keys", "sizes", "set_keys")]
+    + [("places", pa.list_(pa.int32()))]
 )
 _REQUEST_DDL = (
-    "bucket long, block long, owner binary, gram binary, "
-    "ids array<long>, text_keys array<long>, sizes array<long>, set_keys array<long>"
+    "bucket long, block long, place binary, gram binary, uses binary, "
+    "ids array<long>, text_keys array<long>, sizes array<long>, set_keys array<long>, places array<int>"
 )
-_SHARED = pa.schema([*[f for f in _REQUEST if f.name != "bucket"], ("uses", pa.binary())])
-_SHARED_DDL = _REQUEST_DDL.removeprefix("bucket long, ") + ", uses binary"
+_SHARED = pa.schema([f for f in _REQUEST if f.name != "bucket"])
+_SHARED_DDL = _REQUEST_DDL.removeprefix("bucket long, ")
 _PROFILE = pa.schema(
     [("id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64())]
     + [("grams", pa.binary()), ("prefix", pa.int32())]
@@ -53,23 +55,24 @@ _PROFILE_DDL = "id long, text_key long, n_shingles long, set_key long, grams bin
 
 
 def _requests(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turn texts into n-gram sets and address every n-gram to its counting bucket."""
+    """Turn texts into n-gram sets and address every n-gram of a block to its counting bucket."""
 
-    def send(block: int, rows: list, grams: list, owners: list) -> pa.RecordBatch:
-        gram, owner = np.concatenate([np.zeros(0, np.uint64), *grams]), np.concatenate(owners)
-        return address(block, buckets, gram, [owner, gram.astype(np.uint32)], list(zip(*rows, strict=True)), _REQUEST)
+    def send(block: int, rows: list, grams: list) -> pa.RecordBatch:
+        gram, places, uses = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_inverse=True, return_counts=True)
+        values = [np.arange(len(gram), dtype=np.uint32), gram.astype(np.uint32), uses.astype(np.uint32)]
+        return address(block, buckets, gram, values, [*zip(*rows, strict=True), [pa.array(places.astype(np.int32))]], _REQUEST)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, block = WordHasher(), TaskContext.get().partitionId() << 32
-        rows, grams, owners, held, waiting = [], [], [], 0, 0
+        rows, grams, held, waiting = [], [], 0, 0
         for batch in batches:
             ids, keys, texts = batch.columns
             for first, last, data, offsets in text_chunks(texts):
                 for a in range(0, last - first, BLOCK_ROWS):
                     b = min(a + BLOCK_ROWS, last - first)
                     if rows and (held + b - a > BLOCK_ROWS or waiting > BLOCK_GRAMS):
-                        yield send(block, rows, grams, owners)
-                        rows, grams, owners, held, waiting, block = [], [], [], 0, 0, block + 1
+                        yield send(block, rows, grams)
+                        rows, grams, held, waiting, block = [], [], 0, 0, block + 1
                     part = data[offsets[a] : offsets[b]]
                     gram, starts = hash_ngrams(*hasher(part, offsets[a : b + 1] - offsets[a]), words)
                     sets = [np.unique(gram[s:e]) for s, e in zip(starts[:-1], starts[1:], strict=True)]
@@ -89,10 +92,9 @@ def _requests(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
                         )
                     )
                     grams += sets
-                    owners.append(np.repeat(np.arange(held, held + b - a, dtype=np.uint16), sizes))
                     held, waiting = held + b - a, waiting + int(sizes.sum())
         if rows:
-            yield send(block, rows, grams, owners)
+            yield send(block, rows, grams)
 
     return run
 
@@ -100,27 +102,23 @@ def _requests(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
 def _count_bucket(key: tuple, table: pa.Table) -> pa.Table:
     """Keep a bucket's n-grams that occur in two texts or more, with the number of texts."""
     if key[0].as_py() < 0:
-        return table.drop_columns("bucket").append_column("uses", pa.nulls(len(table), pa.binary())).cast(_SHARED)
+        return table.drop_columns("bucket").cast(_SHARED)
     release_memory()
     blobs = table.column("gram").to_pylist()
     gram = np.frombuffer(b"".join(blobs), np.uint32)
-    order = np.argsort(gram)
-    ends = np.flatnonzero(np.concatenate([gram[order][1:] != gram[order][:-1], [True]]))
-    runs = np.diff(ends, prepend=-1)
-    uses = np.empty(len(gram), np.uint32)
-    uses[order] = np.repeat(runs, runs)
+    kinds, where = np.unique(gram, return_inverse=True)
+    uses = np.bincount(where, joined(table, "uses", np.uint32), len(kinds)).astype(np.uint32)[where]
     full = gram.astype(np.uint64) | np.uint64(key[0].as_py() << 32)
     out, at = ([], [], []), 0
-    for blob, owner in zip(blobs, table.column("owner").to_pylist(), strict=True):
+    for blob, place in zip(blobs, table.column("place").to_pylist(), strict=True):
         part = slice(at, at + len(blob) // 4)
         keep = uses[part] > 1
-        out[0].append(np.frombuffer(owner, np.uint16)[keep].tobytes())
+        out[0].append(np.frombuffer(place, np.uint32)[keep].tobytes())
         out[1].append(full[part][keep].tobytes())
         out[2].append(uses[part][keep].tobytes())
         at = part.stop
-    none = pa.nulls(len(table), pa.list_(pa.int64()))
-    owner, grams, counts = (pa.array(x, pa.binary()) for x in out)
-    return pa.Table.from_arrays([table.column("block"), owner, grams, none, none, none, none, counts], schema=_SHARED)
+    none = [pa.nulls(len(table), f.type) for f in _SHARED if pa.types.is_list(f.type)]
+    return pa.Table.from_arrays([table.column("block"), *(pa.array(x, pa.binary()) for x in out), *none], schema=_SHARED)
 
 
 def _profiles(least: int, whole: int) -> Callable[[pa.Table], pa.Table]:
@@ -130,7 +128,13 @@ def _profiles(least: int, whole: int) -> Callable[[pa.Table], pa.Table]:
         release_memory()
         head, rest = heads_and_parts(table, "ids")
         ids, text_keys, sizes, set_keys = (head.column(k).chunk(0).values for k in ("ids", "text_keys", "sizes", "set_keys"))
-        owner, gram, uses = joined(rest, "owner", np.uint16), joined(rest, "gram", np.uint64), joined(rest, "uses", np.uint32)
+        places = head.column("places").chunk(0).values.to_numpy()
+        grams, counts = np.zeros(places.max(initial=-1) + 1, np.uint64), np.zeros(places.max(initial=-1) + 1, np.uint32)
+        place = joined(rest, "place", np.uint32)
+        grams[place], counts[place] = joined(rest, "gram", np.uint64), joined(rest, "uses", np.uint32)
+        found = counts[places] > 0
+        places, owner = places[found], np.repeat(np.arange(len(ids)), sizes.to_numpy())[found]
+        gram, uses = grams[places], counts[places]
         order = np.lexsort((gram, uses, owner))
         gram, starts = gram[order], np.searchsorted(owner[order], np.arange(len(ids) + 1))
         n, shared = sizes.to_numpy(), np.diff(starts)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dealscope.llm import queries
+from dealscope.llm import lm_scoring, ngram_join, queries
 from dealscope.llm.language_id import language_of, train_language_trees
 from dealscope.llm.license_scan import LicenseRules, licenses_of
 from dealscope.llm.lm_scoring import ORDERS, bit_counts, language_model_scores, tally
@@ -77,6 +77,16 @@ def test_one_document_of_each_group_stays(docs):
     assert {r.doc_id for r in rows if not words(r.text)} == {70, 71, 72}
 
 
+def test_copies_send_their_words_once(spark):
+    text = "one two three four five six seven"
+    rows = spark.range(400).coalesce(1).select("id", F.lit(7).cast("long").alias("key"), F.lit(text).alias("text"))
+    sent = rows.mapInArrow(ngram_join._requests(5, 1), ngram_join._REQUEST_DDL).where("bucket >= 0")
+    assert [len(r.gram) // 4 for r in sent.collect()] == [3]
+    rows = rows.select("id", F.lit(True).alias("train"), "text")
+    sent = rows.mapInArrow(lm_scoring._requests(1), lm_scoring._REQUEST_DDL).where("words")
+    assert [len(r["keys"]) // 8 for r in sent.collect()] == [7]
+
+
 def test_word_scores_equal_their_formula(docs):
     got = language_model_scores(docs, F.col("doc_id") % 2 == 0).collect()
     rows = docs.collect()
