@@ -61,6 +61,17 @@ def test_same_product_links_and_other_products_do_not(spark):
     assert len({cid[titles[0]], cid[titles[3]], cid[titles[4]]}) == 3
 
 
+def test_colours_of_each_of_many_models_stay_together(spark):
+    colours = ["Black", "White", "Blue", "Green"]
+    titles = {f"Zorvik Phone X{m} Dual Sim Unlocked Smartphone Camera Display {c}": m for m in range(60) for c in colours}
+    rows = [(t, "q", "S", 100.0 + i, 0.0, 0, "", "l", "d", None, 1, i) for i, t in enumerate(titles)]
+    found = {}
+    for r in clusters.match_clusters(spark.createDataFrame(rows, LISTINGS)).collect():
+        found.setdefault(titles[r.product_name], set()).add(r.cluster_id)
+    assert all(len(ids) == 1 for ids in found.values())
+    assert len(set().union(*found.values())) == 60
+
+
 def test_clusters_cover_every_titled_listing(spark, small):
     out = insights.product_match_clusters(spark, small)
     titled = listings(spark, small).filter("product_name IS NOT NULL").count()
