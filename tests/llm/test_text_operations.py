@@ -306,6 +306,12 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert none.select(language_of("text", train_language_trees(none), none)).isEmpty()
 
 
+@pytest.mark.parametrize("rows", [[], [(0, 0), (1, 0)], [(-5, 1)]])
+def test_all_documents_stay_without_good_labels(spark, docs, tmp_path, rows):
+    spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_pipeline_stages_keep_columns_and_drop_copies(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
