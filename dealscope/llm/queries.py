@@ -16,8 +16,11 @@ from dealscope.llm.packing import pack_sequences
 from dealscope.llm.quality import quality_of, train_quality_model
 from dealscope.llm.sentencepieces import decode_pieces, encode_pieces
 from dealscope.llm.sharding import assign_shards
+from dealscope.llm.term_tree_search import rank_documents
 from dealscope.llm.topk_search import top_k_by_inner_product
+from dealscope.llm.whitening import identity_error, whiten
 from dealscope.sources.tables import read_table
+from dealscope.sources.workspace import persist_and_read
 
 GOOD_SCORE = 0.7  # quality score from which a document counts as good
 
@@ -96,3 +99,31 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document states, with the notice sentences found in it."""
     docs = read_table(spark, folder, "documents").select("doc_id", licenses_of("text").alias("found"))
     return docs.select("doc_id", "found.licenses", "found.sentences")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of each embedding, one row per component.
+
+    Embeddings are first rounded down to whole 1024ths and shifted, so that each
+    row's squared deviation from the mean can be stated exactly.
+    """
+    whole = F.transform("embedding", lambda c: F.when(F.abs(c) < float("inf"), F.floor(c.cast("double") * 1024) + 100_000))
+    rows, found = whiten(read_table(spark, folder, "embeddings").select("vec_id", whole.alias("x")), "vec_id", "x")
+    rows = persist_and_read(rows, "whitened-vectors")
+    squares = F.transform(F.zip_with("x", F.lit(found.sums), lambda x, s: x * found.n - s), lambda d: d.cast("decimal(19,0)") * d.cast("decimal(19,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)"))
+    parts = rows.select("vec_id", deviation.cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(found.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(found.explained.tolist()).cast("array<double>"), F.col("at") + 1).alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked test questions."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

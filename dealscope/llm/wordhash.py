@@ -20,7 +20,10 @@ _INVERSE = pow(_STEP, -1, 1 << 64)
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, 256, dtype=np.uint64) * U64(2) + U64(1)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BYTE_VALUES[[9, 10, 11, 12, 13, 32]] = 0
-_IS_WORD = _BYTE_VALUES != 0
+
+# the same for words of letters, digits and non-ASCII characters only
+ALPHANUMERIC_BYTES = _BYTE_VALUES.copy()
+ALPHANUMERIC_BYTES[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = 0
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -65,9 +68,13 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
 
 
 class WordHasher:
-    """Hashes the words of text chunks.  Make one per task: it keeps tables that every chunk uses."""
+    """Hashes the words of text chunks.  Make one per task: it keeps tables that every chunk uses.
+
+    ``byte_values`` gives each byte its share of a hash; bytes with 0 divide words.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, byte_values: np.ndarray = _BYTE_VALUES) -> None:
+        self._values = byte_values
         self._powers = self._inverses = np.zeros(0, np.uint64)
 
     def _grow(self, size: int) -> None:
@@ -81,7 +88,7 @@ class WordHasher:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in a chunk, and for each row the index of its first word."""
-        inside = _IS_WORD[data]
+        inside = self._values[data] != 0
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         rows = offsets[:-1][offsets[1:] > offsets[:-1]]
@@ -92,7 +99,7 @@ class WordHasher:
             return np.zeros(0, np.uint64), bounds
         if len(data) > len(self._powers):
             self._grow(max(len(data), 2 * CHUNK_BYTES))
-        values = _BYTE_VALUES[data]
+        values = self._values[data]
         values *= self._powers[: len(data)]
         return mix(np.add.reduceat(values, at) * self._inverses[at]), bounds
 
