@@ -14,6 +14,7 @@ from dealscope.llm.lm_scoring import language_model_scores
 from dealscope.llm.ngram_join import near_duplicate_groups
 from dealscope.llm.packing import pack_sequences
 from dealscope.llm.quality import quality_of, train_quality_model
+from dealscope.llm.retrieval_packing import pack_related
 from dealscope.llm.sentencepieces import decode_pieces, encode_pieces
 from dealscope.llm.sharding import assign_shards
 from dealscope.llm.term_tree_search import rank_documents
@@ -127,3 +128,13 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share most with each benchmark item, to find leaked test questions."""
     return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def related_sequences(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 4,096 with related documents together.
+
+    Without ``tokenizer_path`` the tokenizer is read from the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_related(read_table(spark, folder, "documents"), tokenizer_path, end_id=2)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
