@@ -20,9 +20,11 @@ from dealscope.functions.text import (
     phrase_of_key,
     strip_white_space,
 )
+from dealscope.functions.times import HOUR, micros
 
 __all__ = [
     "DEAL_LABELS",
+    "HOUR",
     "OVERPRICED",
     "WHITE_SPACE_CLASS",
     "clean_phrase",
@@ -31,6 +33,7 @@ __all__ = [
     "is_valid_price",
     "key_of_clean_phrase",
     "key_of_phrase",
+    "micros",
     "number_or_zero",
     "percent_encode",
     "phrase_of_key",

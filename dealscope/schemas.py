@@ -21,6 +21,9 @@ RESPONSES = _struct(
     ("response_id", L), ("search_query", S), ("fetched_at", NTZ), ("body", S)
 )
 
+# When each copy of a response was saved.
+RESPONSE_SAVES = _struct(("response_id", L), ("saved_at", NTZ))
+
 # The fields of one shopping result, all read as text so that a bare JSON
 # number keeps its digits and bad numbers can be judged later.
 OFFER_FIELDS = ("title", "source", "price", "rating", "reviews", "thumbnail", "product_link", "link")
@@ -80,6 +83,7 @@ SEARCH_REQUESTS = _struct(
 TABLES = {
     "offer_listings": LISTINGS,
     "search_responses": RESPONSES,
+    "response_saves": RESPONSE_SAVES,
     "history_files": HISTORY_FILES,
     "stored_reports": STORED_REPORTS,
     "search_requests": SEARCH_REQUESTS,
