@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealscope.llm.components import connected_components
 from dealscope.llm.embedding_neardup import near_duplicate_vectors
 from dealscope.llm.topk_search import top_k_by_inner_product
+from dealscope.llm.whitening import identity_error, whiten
 
 SCHEMA = "vec_id long, embedding array<float>, label int, key string"
 
@@ -71,3 +72,27 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(300)] + [(500, 501), (7, 7)], "src long, dst long").repartition(5)
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == dict.fromkeys(range(301), 0) | {500: 500, 501: 500}
+
+
+def test_whitening_equals_numpy(vectors):
+    rows = {r.vec_id: r.embedding for r in vectors.collect() if usable(r) and len(r.embedding) == 16}
+    x = np.array(list(rows.values()))
+    centred = x - x.mean(0)
+    variances, axes = (v[..., ::-1] for v in np.linalg.eigh(centred.T @ centred / len(x)))
+    expected = np.abs(centred @ axes[:, :5] / np.sqrt(variances[:5]))
+    table, found = whiten(vectors, components=5)
+    got = {r.vec_id: r.whitened for r in table.collect()}
+    assert got.keys() == rows.keys()
+    np.testing.assert_allclose(np.abs([got[k] for k in rows]), expected, atol=1e-9)
+    np.testing.assert_allclose(found.explained, variances[:5] / variances.sum())
+    assert identity_error(table) < 1e-9
+
+
+def test_whitening_without_variance(spark, vectors):
+    same = spark.createDataFrame([(k, [1.0, 2.0], 0, None) for k in range(3)], SCHEMA)
+    assert [r.whitened for r in whiten(same)[0].collect()] == [[], [], []]
+    line = spark.createDataFrame([(k, [k * 1.0, k * 2.0], 0, None) for k in range(3)], SCHEMA)
+    assert {len(r.whitened) for r in whiten(line)[0].collect()} == {1}
+    table, found = whiten(vectors.limit(0))
+    assert table.count() == found.n == 0
+    assert identity_error(table) == 0
