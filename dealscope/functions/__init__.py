@@ -1,5 +1,6 @@
 """Column expressions shared by the operators."""
 
+from dealscope.functions.json import is_json, numbers_as_text
 from dealscope.functions.prices import (
     DEAL_LABELS,
     OVERPRICED,
@@ -30,11 +31,13 @@ __all__ = [
     "clean_phrase",
     "count_or_zero",
     "deal_score",
+    "is_json",
     "is_valid_price",
     "key_of_clean_phrase",
     "key_of_phrase",
     "micros",
     "number_or_zero",
+    "numbers_as_text",
     "percent_encode",
     "phrase_of_key",
     "recommendation",

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 from dealscope.functions import (
     count_or_zero,
     key_of_phrase,
+    is_json,
     number_or_zero,
+    numbers_as_text,
     percent_encode,
     whole_rupees,
 )
@@ -64,35 +66,38 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
     ``ok``: the body is a JSON object holding a ``shopping_results`` array
     (possibly empty).  ``error``: an object without such an array.
-    ``invalid``: null, empty, not JSON (a truncated body) or not an object.
+    ``invalid``: null, empty, not JSON (a truncated body, or more text after
+    the object) or not an object.
     ``_items`` holds the array's items as structs of text fields and is
     null unless the body is usable.
 
+    Numbers keep the text they are written with.
+
     A body is decoded once with a fixed schema.  Only a body that schema
     rejects is decoded again (items as JSON text, then each item on its
-    own, so a non-object item becomes a row of nulls), and only one that
-    is still rejected is checked with ``try_parse_json``, to tell a valid
-    object whose ``shopping_results`` has another type from broken text.
+    own, so a non-object item becomes a row of nulls).  One that is still
+    rejected but valid JSON has a ``shopping_results`` of another type.
 
     No row is filtered here: a filter on the status would be pushed below
     the decoding and decode every body again.
     """
-    parsed = responses.withColumn("_doc", F.from_json("body", _BODY, _JSON_OPTIONS))
+    parsed = responses.withColumn("_exact", numbers_as_text("body"))
+    parsed = parsed.withColumn("_doc", F.from_json("_exact", _BODY, _JSON_OPTIONS))
     looks_like_object = F.col("body").rlike(_OBJECT_TEXT)
     fast_ok = F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull()
     parsed = parsed.withColumn(
-        "_again", F.when(~fast_ok, F.from_json("body", _BODY_TEXT_ITEMS, _JSON_OPTIONS))
+        "_again", F.when(~fast_ok, F.from_json("_exact", _BODY_TEXT_ITEMS, _JSON_OPTIONS))
     )
     again_ok = F.col("_again").isNotNull() & F.col("_again._corrupt").isNull()
     decoded = fast_ok | again_ok
-    valid_object_anyway = ~decoded & looks_like_object & F.try_parse_json("body").isNotNull()
+    valid_object_anyway = ~decoded & looks_like_object
     slow_items = F.transform("_again.shopping_results", lambda x: F.from_json(x, OFFER_ITEM))
     items = F.when(fast_ok, F.col("_doc.shopping_results")).otherwise(slow_items)
     has_items = F.when(fast_ok, F.col("_doc.shopping_results").isNotNull()).otherwise(
         F.col("_again.shopping_results").isNotNull()
     )
     status = (
-        F.when(F.col("body").isNull(), F.lit(INVALID))
+        F.when(~is_json("body"), F.lit(INVALID))
         .when(decoded & looks_like_object, F.when(has_items, F.lit(OK)).otherwise(F.lit(ERROR)))
         .when(valid_object_anyway, F.lit(ERROR))
         .otherwise(F.lit(INVALID))
@@ -108,7 +113,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .withColumn("_items", F.when(F.col("status") == OK, items))
         .withColumn("item_count", F.size("_items").cast("int"))
         .withColumn("item_count", F.when(F.col("status") == OK, F.col("item_count")))
-        .drop("_doc", "_again")
+        .drop("_exact", "_doc", "_again")
     )
 
 

@@ -148,3 +148,14 @@ def test_single_file_export(spark, small, tmp_path):
     assert exchange.write_listings_csv(ex, path, single_file=True)
     assert len(glob.glob(f"{path}/part-*.csv")) == 1
     assert rows_of(exchange.read_listings_csv(spark, path)) == rows_of(ex)
+
+
+def test_files_are_exactly_one_array(spark):
+    """A repeated key loses nothing; text after the array makes a file unusable."""
+    files = [
+        ("twice.json", '[{"product_name": "a", "price": 5, "price": 12345678.0}]', None), ("after.json", '[{"product_name": "b"}] x', None),
+        ("two.json", '[{"product_name": "c"}] []', None), ("cut.json", '[{"product_name": "d"}', None),
+    ]
+    table = spark.createDataFrame(files, HISTORY_FILES)
+    assert [(r.file_name, r.price) for r in hf.consolidate_files(table).collect()] == [("twice.json", 12345678.0)]
+    assert {tuple(r) for r in hf.skipped_files(table).collect()} == {(name, "invalid_json") for name in ("after.json", "two.json", "cut.json")}

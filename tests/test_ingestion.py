@@ -116,3 +116,20 @@ def test_numbers_and_json_are_read_strictly(spark):
     bodies = ['{"shopping_results": []}', "{'shopping_results': []}", '{"shopping_results": [{"price": NaN}]}']
     rows = spark.createDataFrame([(i, "q", None, b) for i, b in enumerate(bodies)], "response_id long, search_query string, fetched_at timestamp_ntz, body string")
     assert [r.status for r in classify_responses(rows).orderBy("response_id").collect()] == ["ok", "invalid", "invalid"]
+
+
+def test_numbers_keep_the_text_they_are_written_with(spark):
+    """Made-up bodies whose numbers ordinary decoding would write anew."""
+    body = '{"shopping_results": [%s]}'
+    offers = [("12345678.0", 12345678.0), ("1299.10", 1299.0), ("1e3", None), ("0.5", None), ("79999", 79999.0), ('"₹1,299.99"', 1299.0)]
+    items = ", ".join(f'{{"title": "5.0 \\" : 1.50", "price": {price}, "rating": 4.50}}' for price, _ in offers)
+    got = ops.explode_offers(_responses(spark, [body % items])).orderBy("position")
+    assert [r.price for r in got.collect()] == [price.strip('"') for price, _ in offers]
+    assert {(r.title, r.rating) for r in got.collect()} == {('5.0 " : 1.50', "4.50")}
+    assert [r.price for r in ops.parse_prices(got).orderBy("position").collect()] == [price for _, price in offers]
+
+
+def test_a_body_is_one_json_object(spark):
+    bodies = ['{"shopping_results": []} x', '{"shopping_results": []} {}', '{"shopping_results": [], "a": 1, "a": 2.0}', ' {"error": "x"}\n', '{"shopping_results": 1.5, "a": 1, "a": 2}', '{"error": "it\'s"}']
+    got = ops.classify_responses(_responses(spark, bodies)).orderBy("response_id")
+    assert [r.status for r in got.collect()] == ["invalid", "invalid", "ok", "error", "error", "error"]
