@@ -35,11 +35,19 @@ def text_features(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) ->
     rows, size = len(offsets) - 1, np.diff(offsets)
     kind = _KINDS[data]
     at = np.repeat(np.arange(rows) * _N * _N, size)
-    pairs = np.bincount(at[1:] + kind[:-1] * _N + kind[1:], minlength=rows * _N * _N)[: rows * _N * _N] if len(data) else np.zeros(rows * _N * _N)
+    inside = at[1:] == at[:-1]  # a text's last byte and the next text's first are no neighbours
+    pairs = np.bincount((at[1:] + kind[:-1] * _N + kind[1:])[inside], minlength=rows * _N * _N)
     word, bounds = hasher(data, offsets)
     words = np.diff(bounds)
-    sums = [np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(k, bool), word[k:] == word[:-k]]))]) for k in (1, 2) if len(word) > k]
-    again = [(s[bounds[1:]] - s[bounds[:-1]]) / np.maximum(words, 1) for s in sums] + [np.zeros(rows)] * (2 - len(sums))
+    again = []
+    for by in (1, 2):
+        same = np.zeros(len(word), bool)
+        same[by:] = word[by:] == word[:-by]
+        for k in range(by):  # words that start a text repeat nothing
+            first = bounds[:-1] + k
+            same[first[first < len(word)]] = False
+        total = np.concatenate([[0], np.cumsum(same)])
+        again.append((total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(words, 1))
     kinds = np.fromiter((len(np.unique(word[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)), np.int64, rows)
     more = [*again, kinds / np.maximum(words, 1), np.log1p(words) / 10, size / np.maximum(words, 1) / 20, size == 0]
     return np.column_stack([np.sqrt(pairs.reshape(rows, -1) / np.maximum(size, 1)[:, None]), *more]).astype(np.float32)

@@ -140,6 +140,17 @@ def test_quality_without_positives_is_undecided(spark, docs):
     assert {r[0] for r in docs.select(quality_of("text", weights)).collect()} == {0.5}
 
 
+def test_quality_of_a_text_depends_on_it_alone(spark, docs):
+    """The same texts in another order, and alone, have the same scores."""
+    weights = np.random.Generator(np.random.PCG64(4)).normal(size=len(train_quality_model(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int"))))
+    scores: dict = {}
+    for table in (docs.repartition(1), docs.orderBy(F.desc("text")), docs.repartition(40)):
+        for row in table.select("text", quality_of("text", weights).alias("score")).collect():
+            scores.setdefault(row.text or "", set()).add(row.score)
+    assert len(scores) > 20
+    assert all(max(found) - min(found) < 1e-6 for found in scores.values())
+
+
 def test_packing_places_every_byte_once(docs):
     pieces = pack_sequences(docs, window=7).collect()
     assert sum(p.length for p in pieces) == sum(len((r.text or "").encode()) + 1 for r in docs.collect())
