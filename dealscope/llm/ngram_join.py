@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscope.llm.components import connected_components, forest
-from dealscope.llm.exchange import BLOCK_ROWS, address, heads_and_parts, joined
+from dealscope.llm.exchange import BLOCK_ROWS, address, heads_and_parts, packed, unpacked
 from dealscope.llm.wordhash import WordHasher, hash_ngrams, release_memory, text_chunks
 from dealscope.sources.workspace import persist_and_read
 
@@ -36,17 +36,13 @@ BUCKET_BYTES = 8 << 20  # text whose n-grams one counting bucket receives
 BLOCK_GRAMS = 1 << 20  # n-grams gathered before a task sends them to the buckets
 TREE_SETS = 4_096  # sets in one tree; larger blocks are split
 
-_REQUEST = pa.schema(
-    [("bucket", pa.int64()), ("block", pa.int64()), ("place", pa.binary()), ("gram", pa.binary()), ("uses", pa.binary())]
-    + [(name, pa.list_(pa.int64())) for name in ("ids", "text_keys", "sizes", "set_keys")]
-    + [("places", pa.list_(pa.int32()))]
-)
-_REQUEST_DDL = (
-    "bucket long, block long, place binary, gram binary, uses binary, "
-    "ids array<long>, text_keys array<long>, sizes array<long>, set_keys array<long>, places array<int>"
-)
-_SHARED = pa.schema([f for f in _REQUEST if f.name != "bucket"])
-_SHARED_DDL = _REQUEST_DDL.removeprefix("bucket long, ")
+_HEADS = [(name, pa.list_(pa.int64())) for name in ("ids", "text_keys", "sizes", "set_keys")] + [("places", pa.binary())]
+_HEADS_DDL = "ids array<long>, text_keys array<long>, sizes array<long>, set_keys array<long>, places binary"
+_REQUEST = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("first", pa.int64()), ("gram", pa.binary()), ("uses", pa.binary()), *_HEADS])
+_REQUEST_DDL = f"bucket long, block long, first long, gram binary, uses binary, {_HEADS_DDL}"
+# ``kept`` has a bit for each n-gram that a bucket was sent, the other columns only those that it kept
+_SHARED = pa.schema([*_REQUEST, ("kept", pa.binary())])
+_SHARED_DDL = f"{_REQUEST_DDL}, kept binary"
 _PROFILE = pa.schema(
     [("id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64())]
     + [("grams", pa.binary()), ("prefix", pa.int32())]
@@ -59,8 +55,8 @@ def _requests(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
 
     def send(block: int, rows: list, grams: list) -> pa.RecordBatch:
         gram, places, uses = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_inverse=True, return_counts=True)
-        values = [np.arange(len(gram), dtype=np.uint32), gram.astype(np.uint32), uses.astype(np.uint32)]
-        return address(block, buckets, gram, values, [*zip(*rows, strict=True), [pa.array(places.astype(np.int32))]], _REQUEST)
+        values = [gram.astype(np.uint32), uses.astype(np.uint32)]
+        return address(block, buckets, gram, values, [*zip(*rows, strict=True)], places.astype(np.uint32), _REQUEST)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, block = WordHasher(), TaskContext.get().partitionId() << 32
@@ -102,23 +98,16 @@ def _requests(words: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]],
 def _count_bucket(key: tuple, table: pa.Table) -> pa.Table:
     """Keep a bucket's n-grams that occur in two texts or more, with the number of texts."""
     if key[0].as_py() < 0:
-        return table.drop_columns("bucket").cast(_SHARED)
+        return table.append_column("kept", pa.nulls(len(table), pa.binary())).cast(_SHARED)
     release_memory()
-    blobs = table.column("gram").to_pylist()
-    gram = np.frombuffer(b"".join(blobs), np.uint32)
+    gram, sizes = unpacked(table, "gram", np.uint32), [len(x) // 4 for x in table.column("gram").to_pylist()]
     kinds, where = np.unique(gram, return_inverse=True)
-    uses = np.bincount(where, joined(table, "uses", np.uint32), len(kinds)).astype(np.uint32)[where]
-    full = gram.astype(np.uint64) | np.uint64(key[0].as_py() << 32)
-    out, at = ([], [], []), 0
-    for blob, place in zip(blobs, table.column("place").to_pylist(), strict=True):
-        part = slice(at, at + len(blob) // 4)
-        keep = uses[part] > 1
-        out[0].append(np.frombuffer(place, np.uint32)[keep].tobytes())
-        out[1].append(full[part][keep].tobytes())
-        out[2].append(uses[part][keep].tobytes())
-        at = part.stop
-    none = [pa.nulls(len(table), f.type) for f in _SHARED if pa.types.is_list(f.type)]
-    return pa.Table.from_arrays([table.column("block"), *(pa.array(x, pa.binary()) for x in out), *none], schema=_SHARED)
+    uses = np.bincount(where, unpacked(table, "uses", np.uint32), len(kinds)).astype(np.uint32)[where]
+    kept, parts = uses > 1, np.cumsum(sizes)[:-1]
+    rows = [(packed(g[k]), packed(u[k]), np.packbits(k).tobytes()) for g, u, k in zip(*(np.split(x, parts) for x in (gram, uses, kept)), strict=True)]
+    grams, uses, kept = (pa.array(x, pa.binary()) for x in zip(*rows, strict=True))
+    none = [pa.nulls(len(table), kind) for _, kind in _HEADS]
+    return pa.Table.from_arrays([*(table.column(k) for k in ("bucket", "block", "first")), grams, uses, *none, kept], schema=_SHARED)
 
 
 def _profiles(least: int, whole: int) -> Callable[[pa.Table], pa.Table]:
@@ -128,10 +117,12 @@ def _profiles(least: int, whole: int) -> Callable[[pa.Table], pa.Table]:
         release_memory()
         head, rest = heads_and_parts(table, "ids")
         ids, text_keys, sizes, set_keys = (head.column(k).chunk(0).values for k in ("ids", "text_keys", "sizes", "set_keys"))
-        places = head.column("places").chunk(0).values.to_numpy()
-        grams, counts = np.zeros(places.max(initial=-1) + 1, np.uint64), np.zeros(places.max(initial=-1) + 1, np.uint32)
-        place = joined(rest, "place", np.uint32)
-        grams[place], counts[place] = joined(rest, "gram", np.uint64), joined(rest, "uses", np.uint32)
+        places = unpacked(head, "places", np.uint32)
+        grams, counts = np.zeros(int(places.max(initial=0)) + 1, np.uint64), np.zeros(int(places.max(initial=0)) + 1, np.uint32)
+        for row in rest.select(["bucket", "first", "gram", "uses", "kept"]).to_batches(max_chunksize=1):
+            place = row.column("first")[0].as_py() + np.flatnonzero(np.unpackbits(np.frombuffer(row.column("kept")[0].as_buffer(), np.uint8)))
+            grams[place] = unpacked(row, "gram", np.uint32) | np.uint64(row.column("bucket")[0].as_py() << 32)
+            counts[place] = unpacked(row, "uses", np.uint32)
         found = counts[places] > 0
         places, owner = places[found], np.repeat(np.arange(len(ids)), sizes.to_numpy())[found]
         gram, uses = grams[places], counts[places]
