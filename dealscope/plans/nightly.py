@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealscope.operators import history, ingest, lateness
 from dealscope.sources.tables import read_table, responses
-from dealscope.sources.workspace import complete_folders, new_location, persist_and_read
+from dealscope.sources.workspace import complete_folders, new_location, persist_and_read, write_snapshot
 
 _LOG = "day date, responses long, listings long, dropped long, history_rows long, snapshot string"
 
@@ -50,10 +50,10 @@ def run_nightly_ingest(saved: DataFrame, saves: DataFrame, root: str, stop_after
         current = new.where(F.col("day") == F.lit(day)).drop("day")
         if snapshot:
             current = spark.read.schema(current.schema).parquet(snapshot).union(current)
-        name, seen = f"{day}-{uuid.uuid4().hex[:12]}", Observation()
+        name = f"{day}-{uuid.uuid4().hex[:12]}"
         snapshot = f"{root}/history/{name}"
-        _retain_arrived(current, keep).observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(snapshot)
-        before, rows = rows, seen.get["rows"]
+        write_snapshot(_retain_arrived(current, keep), snapshot)
+        before, rows = rows, spark.read.schema(current.schema).parquet(snapshot).count()
         entry = spark.createDataFrame([(day, count, added, before + added - rows, rows, snapshot)], _LOG)
         entry.coalesce(1).write.parquet(f"{root}/runs/{name}")
     return _finished(spark, root).drop("snapshot")
