@@ -83,7 +83,8 @@ def test_copies_send_their_words_once(spark):
     sent = rows.mapInArrow(ngram_join._requests(5, 1), ngram_join._REQUEST_DDL).where("bucket >= 0")
     assert [len(r.gram) // 4 for r in sent.collect()] == [3]
     rows = rows.select("id", F.lit(True).alias("train"), "text")
-    sent = rows.mapInArrow(lm_scoring._requests(1), lm_scoring._REQUEST_DDL).where("words")
+    blocks = rows.mapInArrow(lm_scoring._blocks, lm_scoring._BLOCK_DDL)
+    sent = blocks.mapInArrow(lm_scoring._requests(1), lm_scoring._REQUEST_DDL).where("words")
     assert [len(r["keys"]) // 8 for r in sent.collect()] == [7]
 
 
@@ -116,6 +117,37 @@ def test_every_byte_sequence_counts_for_every_order():
             assert ones.tolist() == [seen[x | 1, bit] for x in prefix]
 
 
+def test_mixed_costs_equal_a_plain_version():
+    """Each byte's cost, bit by bit from counted prefixes, with the weights and refinement that training gave."""
+    draw = np.random.Generator(np.random.PCG64(6))
+    text = draw.choice(np.frombuffer(b"the cat sat on a mat. ", np.uint8), 1_500)
+    grams = lm_scoring.byte_grams(text, np.array([0, 700, 1_500]))
+    kinds, uses = np.unique(grams[:700], return_counts=True)
+    tallies = [tally(kinds, uses, order) for order in ORDERS]
+    weights, shifts = lm_scoring.train_mixers(draw.permutation(grams[:700]), tallies)
+    assert np.abs(shifts).max() > 0.1
+    counts = Counter()
+    for gram, n in zip(kinds.tolist(), uses.tolist(), strict=True):
+        for order in ORDERS:
+            for bit in range(8):
+                counts[order, bit, (gram & ((1 << 8 * (order + 1)) - 1)) >> bit] += n
+    some = grams[::37]
+    expected = []
+    for gram in some.tolist():
+        costs = [0.0, 0.0]
+        for bit in reversed(range(8)):
+            seen = [[counts[order, bit, ((gram & ((1 << 8 * (order + 1)) - 1)) >> bit) & ~1 | one] for one in (0, 1)] for order in ORDERS]
+            logit = [math.log((ones + 0.1) / (zeros + 0.1)) for zeros, ones in seen]
+            level = [min(15, int(math.log2(1 + zeros + ones))) for zeros, ones in seen]
+            for k, gate in enumerate(((256 | gram & 255) >> (bit + 1), level[-1] * 16 + level[-2])):
+                x = sum(w * y for w, y in zip(weights[k][gate], logit, strict=True))
+                x += shifts[k][gate][max(0, min(23, int(x + 12)))]
+                one = min(max(1 / (1 + math.exp(-x)), 1e-5), 1 - 1e-5)
+                costs[k] -= math.log2(one if gram >> bit & 1 else 1 - one)
+        expected.append(costs)
+    np.testing.assert_allclose(lm_scoring.byte_costs(some, tallies, weights, shifts), expected, rtol=2e-3, atol=2e-3)
+
+
 def test_languages_of_held_out_documents(spark, medium):
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
     held = queries.document_languages(spark, medium).where("held_out").collect()
