@@ -23,7 +23,9 @@ from dealscope.sources.workspace import persist_and_read
 
 BLOCK = 8_192  # vectors in an index block
 QUERIES = 256  # queries that one task puts to a block
-CHECKS = 12  # times a search asks whether it may stop
+# impacts, as shares of the largest, down to which a search reads before it asks whether it may stop
+LEVELS = np.array([0.2, 0.1, 0])
+TOGETHER = 16  # dimensions whose postings are added at once
 
 
 def _pack(key: tuple, table: pa.Table) -> pa.Table:
@@ -40,49 +42,66 @@ def _pack(key: tuple, table: pa.Table) -> pa.Table:
 
 
 class ImpactIndex:
-    """Posting segments of one block: vectors with the same value in a dimension."""
+    """Posting segments of one block: vectors with the same value in a dimension.
+
+    Segments lie in order of dimension and value.  A dimension's segments of
+    at least some impact on a query are then neighbours, so each round of a
+    search reads one slice per dimension.
+    """
 
     def __init__(self, vectors: np.ndarray) -> None:
         self.vectors = vectors
         n, width = vectors.shape
         order = np.argsort(vectors, axis=0, kind="stable").T
         ranked = np.take_along_axis(vectors.T, order, 1)
+        self.low, self.high = ranked[:, 0], ranked[:, -1]
+        self.postings, self.values = order.ravel(), ranked.ravel().astype(np.float64)
         starts = np.ones((width, n), bool)
         starts[:, 1:] = ranked[:, 1:] != ranked[:, :-1]
-        self.starts = np.flatnonzero(starts)
-        self.ends = np.append(self.starts[1:], n * width)
-        self.postings = order.ravel()
-        self.dimension = self.starts // n
-        self.value = ranked.ravel()[self.starts]
+        self.starts = np.append(np.flatnonzero(starts), n * width)
+        self.span = int((self.high - self.low).max()) + 2
+        self.first = np.arange(width) * self.span - self.low  # turns values into keys that rise from segment to segment
+        self.keys = (ranked + self.first[:, None]).ravel()[self.starts[:-1]]
+
+    def _begin(self, value: np.ndarray, dimensions: np.ndarray) -> np.ndarray:
+        """Where in the postings the first segment of each dimension with at least this value begins."""
+        value = np.clip(value, self.low[dimensions], self.high[dimensions] + 1)
+        return self.starts[np.searchsorted(self.keys, value + self.first[dimensions])]
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the best ``k``, ties to the earlier position."""
-        n, width = self.vectors.shape
-        if k >= n:
-            members = np.arange(n)
-        else:
-            impact = query[self.dimension] * self.value
-            low = np.full(width, np.iinfo(np.int64).max)
-            np.minimum.at(low, self.dimension, impact)
-            impact = impact - low[self.dimension]  # each dimension's least impact becomes 0, the same for every vector
-            order = np.argsort(-impact, kind="stable")
-            sizes = (self.ends - self.starts)[order]
-            done = np.cumsum(sizes)
-            gained, met = np.zeros(n), np.zeros(n)
-            cuts = np.searchsorted(done, np.linspace(0.3, 1, CHECKS) * n * width)
-            begin, members = 0, None
-            for cut in np.minimum(cuts + 1, len(order)):
-                part = order[begin:cut]
-                if len(part):
-                    size = sizes[begin:cut]
-                    at = self.postings[np.arange(size.sum()) + np.repeat(self.starts[part] - (np.cumsum(size) - size), size)]
-                    gained += np.bincount(at, np.repeat(impact[part], size), n)
-                    met += np.bincount(at, minlength=n)
-                begin = cut
-                coming = impact[order[cut]] if cut < len(order) else 0
+        n = len(self.vectors)
+        members = np.arange(n)
+        dimensions = np.flatnonzero(query)
+        q = query[dimensions]
+        ends = q * self.low[dimensions], q * self.high[dimensions]
+        least = np.minimum(*ends)  # this impact of each dimension becomes 0, the same for every vector
+        top = int((np.maximum(*ends) - least).max(initial=0))
+        one_met = float(1 << (top * len(q)).bit_length())  # more than any vector can gain
+        if k < n and top and one_met * len(q) < 2**52:  # else doubles can't hold the sums, and all vectors are scored
+            rising, total = q > 0, np.zeros(n)
+            factors, adds = q.tolist(), (one_met - least).tolist()
+            at, gain = np.empty(TOGETHER * n, np.int64), np.empty(TOGETHER * n)
+            edge = np.where(rising, dimensions + 1, dimensions) * n  # postings beyond it are done
+            for level in np.unique((top * LEVELS).astype(np.int64))[::-1]:
+                bound = np.where(rising, -((-(level + least)) // q), (level + least) // q + 1)
+                now = self._begin(bound, dimensions)
+                slices = [slice(x, y) for x, y in zip(np.minimum(now, edge).tolist(), np.maximum(now, edge).tolist(), strict=True)]
+                edge = now
+                for some in range(0, len(q), TOGETHER):
+                    part, size = slices[some : some + TOGETHER], 0
+                    for x, f, c in zip(part, factors[some:], adds[some:], strict=False):
+                        end = size + x.stop - x.start
+                        np.multiply(self.values[x], f, out=gain[size:end])
+                        gain[size:end] += c
+                        at[size:end] = self.postings[x]
+                        size = end
+                    total += np.bincount(at[:size], gain[:size], n)  # gains, and above them how many dimensions gave one
+                met = np.floor(total / one_met)
+                gained = total - met * one_met
                 sure = np.partition(gained, n - k)[n - k]
-                members = np.flatnonzero(gained + (width - met) * coming >= sure)
-                if len(members) <= 4 * k:
+                members = np.flatnonzero(gained + (len(q) - met) * max(0, level - 1) >= sure)
+                if len(members) <= max(n // 16, 4 * k):
                     break
         scores = self.vectors[members] @ query
         best = np.lexsort((members, -scores))[:k]
@@ -142,7 +161,7 @@ def top_k_by_inner_product(
     queries = packs[1].toDF("part", "query_width", "query_ids", "queries")
     # every block meets every group of queries: rows of packed blocks, not of vectors
     pairs = packs[0].withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(sizes[1] - 1).cast("long"))))
-    pairs = pairs.repartition(sizes[0] * sizes[1], "block", "part").join(queries, "part")
+    pairs = pairs.join(queries, "part").repartition(sizes[0] * sizes[1], "block", "part")
     found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.components import connected_components
 from dealscope.llm.embedding_neardup import near_duplicate_vectors
-from dealscope.llm.topk_search import top_k_by_inner_product
+from dealscope.llm.topk_search import ImpactIndex, top_k_by_inner_product
 from dealscope.llm.whitening import identity_error, whiten
 
 SCHEMA = "vec_id long, embedding array<float>, label int, key string"
@@ -62,6 +62,21 @@ def test_top_k_equals_brute_force(vectors, block):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_searches_of_an_index_are_exact():
+    """Few distinct values, ties, zeros, negative and huge components."""
+    draw = np.random.Generator(np.random.PCG64(3))
+    for high, width in ((3, 5), (40, 64), (1 << 28, 4), (1, 1)):
+        block = draw.integers(-high, high, (3_000, width))
+        block[::3, 0] = 0
+        index = ImpactIndex(block)
+        for query in [*draw.integers(-high, high, (6, width)), np.zeros(width, np.int64), block[7]]:
+            scores = block @ query
+            expected = np.lexsort((np.arange(3_000), -scores))[:20]
+            at, found = index.search(query, 20)
+            assert at.tolist() == expected.tolist()
+            assert found.tolist() == scores[expected].tolist()
+
+
 def test_empty_tables(vectors):
     none = vectors.limit(0)
     assert near_duplicate_vectors(none).isEmpty()
