@@ -238,6 +238,16 @@ def refresh_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reports_of_history(retained: DataFrame) -> DataFrame:
+    """One report per phrase key of a retained history, for the spelling searched last."""
+    chosen = reports.latest_spellings(retained)
+    phrases = chosen.select(F.col("query").alias("_q"))
+    rows = retained.join(phrases, F.col("search_query") == F.col("_q"), "left_semi")
+    return reports.build_reports(scoring.analyze(rows)).drop("written_at").join(
+        chosen.select("query_key", "written_at"), "query_key"
+    )
+
+
 def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Rebuild the report store from the retained listing history.
 
@@ -249,13 +259,7 @@ def phrase_reports(spark: SparkSession, folder: str, store: str | None = None) -
     there, replacing only those keys, as a file-per-key store expects.
     """
     history_rows = persist_and_read(history.retain_latest(listings(spark, folder)), "history").drop("query_key")
-    chosen = reports.latest_spellings(history_rows)
-    phrases = chosen.select(F.col("query").alias("_q"))
-    rows = history_rows.join(phrases, F.col("search_query") == F.col("_q"), "left_semi")
-    built = reports.build_reports(scoring.analyze(rows)).drop("written_at").join(
-        chosen.select("query_key", "written_at"), "query_key"
-    )
-    table = persist_and_read(built.sortWithinPartitions("query_key"), "report_table")
+    table = persist_and_read(reports_of_history(history_rows).sortWithinPartitions("query_key"), "report_table")
     if store is not None:
         write_reports(table, store)
     return table

@@ -10,8 +10,8 @@ and keep their state in a new location of the shared work folder.
 Stateless streams (de-duplication, ingest, cache lookups) use Spark's own
 operators and file sink.  Streams whose result for a group changes when a
 late row arrives (retention, best offers, price drops, hourly counts)
-write each touched group's complete new rows as a version (see
-``VersionedTable``), so superseded results never remain in the result.
+replace each touched group's rows in a state table (see ``BucketedTable``),
+so superseded results never remain in the result.
 """
 
 from __future__ import annotations
@@ -24,19 +24,19 @@ from dealscope.functions import deal_score, is_valid_price, recommendation, savi
 from dealscope.operators import history, ingest, requests, trends
 from dealscope.operators.requests import hour_of
 from dealscope.operators.scoring import format_results
-from dealscope.schemas import LISTING_COLUMNS, RESPONSES, RETAINED_COLUMNS
+from dealscope.schemas import LISTING_COLUMNS, RESPONSES, RETAINED_COLUMNS, STORED_REPORTS
 from dealscope.plans import analysis as analysis_sql
 from dealscope.plans import history as history_sql
 from dealscope.plans import ingestion as ingestion_sql
 from dealscope.plans import insights as insights_sql
 from dealscope.plans import service as service_sql
-from dealscope.plans.service import refresh
+from dealscope.plans.service import refresh, reports_of_history
 from dealscope.sources.tables import listings as listings_table
 from dealscope.sources.tables import responses as responses_table
 from dealscope.sources.tables import stored_reports
 from dealscope.sources.workspace import new_location
 from dealscope.streaming.tables import (
-    VersionedTable,
+    BucketedTable,
     event_time,
     prefer_disk_state,
     run_to_end,
@@ -91,7 +91,7 @@ def request_counts_stream(requests_log: DataFrame, state: str, lateness: str = R
         T.StructField("endpoint", T.StringType()), T.StructField("hour", T.TimestampNTZType()),
         T.StructField("requests", T.LongType()),
     ])
-    table = VersionedTable(spark, f"{state}/counts", schema, ["endpoint", "hour"])
+    table = BucketedTable(spark, f"{state}/counts", schema, ["endpoint", "hour"])
     counts = (
         requests_log.withColumn("_event", event_time("requested_at"))
         .withWatermark("_event", lateness)
@@ -116,7 +116,7 @@ def retained_history_stream(listings: DataFrame, state: str, keep: int = history
     """
     spark = listings.sparkSession
     keyed_schema = history.with_query_key(listings).select(*RETAINED_COLUMNS).schema
-    table = VersionedTable(spark, f"{state}/history", keyed_schema, ["query_key"])
+    table = BucketedTable(spark, f"{state}/history", keyed_schema, ["query_key"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         keyed = history.with_query_key(batch).select(*RETAINED_COLUMNS)
@@ -127,6 +127,28 @@ def retained_history_stream(listings: DataFrame, state: str, keep: int = history
     return table.current()
 
 
+def phrase_reports_stream(listings: DataFrame, state: str, keep: int = history.KEEP) -> DataFrame:
+    """The report of every phrase key, kept up to date while listings stream in.
+
+    The retained history is one state table and the reports are another.  A
+    batch first brings the history of its keys up to date.  The rows it stored
+    for them then feed their reports, so no other key's report is touched.
+    """
+    spark = listings.sparkSession
+    kept = BucketedTable(spark, f"{state}/history", history.with_query_key(listings).select(*RETAINED_COLUMNS).schema, ["query_key"])
+    stored = BucketedTable(spark, f"{state}/reports", STORED_REPORTS, ["query_key"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        keyed = history.with_query_key(batch).select(*RETAINED_COLUMNS)
+        keys = keyed.select("query_key").distinct()
+        kept.write(history.retain_latest(kept.touched(keys, batch_id).unionByName(keyed), keep), batch_id)
+        changed = kept.touched(keys, batch_id + 1)
+        stored.write(reports_of_history(changed.drop("query_key")), batch_id)
+
+    run_to_end(listings.writeStream.foreachBatch(step), f"{state}/checkpoint")
+    return stored.current()
+
+
 _PAIR = ["search_query", "platform"]
 
 
@@ -147,7 +169,7 @@ def best_offers_stream(listings: DataFrame, state: str) -> DataFrame:
         T.StructField("p_sum", T.DoubleType()), T.StructField("p_count", T.LongType()),
     ]
     schema = T.StructType(list(listings.select(*LISTING_COLUMNS).schema.fields) + stat_fields)
-    table = VersionedTable(spark, f"{state}/best", schema, ["search_query"])
+    table = BucketedTable(spark, f"{state}/best", schema, ["search_query"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         valid = batch.filter(is_valid_price("price")).select(*LISTING_COLUMNS)
@@ -203,7 +225,7 @@ def price_drop_alerts_stream(listings: DataFrame, state: str, drop: float = tren
         T.StructField("query_key", T.StringType()), T.StructField("platform", T.StringType()),
         T.StructField("day", T.DateType()), T.StructField("day_min", T.DoubleType()),
     ])
-    table = VersionedTable(spark, f"{state}/day_lows", schema, ["query_key", "platform"])
+    table = BucketedTable(spark, f"{state}/day_lows", schema, ["query_key", "platform"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         lows = trends.day_lows(batch)
@@ -234,10 +256,10 @@ def report_refresh_stream(
     """
     base_history = stored_once(history.retain_latest(listings_table(spark, folder)), f"{state}/base_history")
     base_reports = stored_reports(spark, folder)
-    hist_table = VersionedTable(spark, f"{state}/history", base_history.schema, ["query_key"])
-    report_table = VersionedTable(spark, f"{state}/reports", base_reports.schema, ["query_key"])
+    hist_table = BucketedTable(spark, f"{state}/history", base_history.schema, ["query_key"])
+    report_table = BucketedTable(spark, f"{state}/reports", base_reports.schema, ["query_key"])
 
-    def latest(table: VersionedTable, base: DataFrame, keys: DataFrame, batch_id: int) -> DataFrame:
+    def latest(table: BucketedTable, base: DataFrame, keys: DataFrame, batch_id: int) -> DataFrame:
         versions = table.touched(keys, batch_id)
         untouched_base = base.join(keys, "query_key", "left_semi").join(
             versions.select("query_key").distinct(), "query_key", "left_anti"
@@ -305,6 +327,12 @@ def stream_cache_lookups(spark: SparkSession, folder: str, state: str | None = N
     return cache_lookups_stream(src, stored_reports(spark, folder), state or new_location(spark, "stream_cache"))
 
 
+def stream_phrase_reports(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Keep the report of every phrase current while listings stream in."""
+    src = stream_table(spark, folder, "offer_listings")
+    return phrase_reports_stream(src, state or new_location(spark, "stream_reports"))
+
+
 def stream_report_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Refresh history and reports as search requests stream in."""
     src = stream_table(spark, folder, "search_requests")

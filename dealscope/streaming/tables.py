@@ -1,19 +1,15 @@
-"""Streaming sources and versioned state tables.
-
-``VersionedTable`` keeps the result of a stateful stream as an append-only
-table of versions: each micro-batch writes, for the groups it touched,
-their complete new rows into its own ``batch=N`` folder, and the current
-result is each group's rows from its latest version.  Rewriting only the
-touched groups keeps a batch's work proportional to what changed; writing
-to a folder named by the batch id makes a retried batch replace its own
-output, so a restart from the stream checkpoint never doubles rows.
+"""Streaming sources and bucketed state tables.
+
+``BucketedTable`` keeps the result of a stateful stream.  Groups are dealt to
+buckets by a hash, and a micro-batch reads and rewrites only the buckets of the
+groups it touches, so its work follows what changed, not the size of the state.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +17,8 @@ from pyspark.sql import types as T
 from dealscope.schemas import TABLES
 from dealscope.sources.workspace import complete_folders
 
-BATCH = "batch"
+BUCKETS = 64
+_MANIFEST = "bucket int, folders array<string>"
 
 
 def table_glob(folder: str, name: str) -> str:
@@ -86,84 +83,76 @@ def stored_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(complete_folders(spark, f"{path}/*")[0])
 
 
-class VersionedTable:
-    """Append-only versions of per-group results under ``root``.
+class BucketedTable:
+    """Per-group results under ``root``, in buckets by a hash of the group.
 
-    Versions live in ``root/versions/batch=N``.  Every ``compact_every``
-    batches the current result is also written to ``root/bases/upto=N``;
-    reads then start from the newest base and add only the later versions,
-    which partition pruning picks out, so a long-running stream's reads do
-    not grow with its age.
+    A batch writes the buckets of the groups it touched, whole, to
+    ``root/versions/<batch>``, and then a manifest that names the folders of
+    every bucket's latest version.  Reads go through the newest manifest, so
+    they open a bucket's current files only, however old the table is.  A
+    retried batch starts from the manifest before it and replaces its own
+    output.  Folders that this object wrote go once no manifest needs them.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: T.StructType, groups: list[str],
-        compact_every: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, groups: list[str], buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.groups = groups
-        self.compact_every = compact_every
-
-    def _read(self, folder: str, column: str) -> DataFrame:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(column, T.LongType())])
-        try:
-            return self.spark.read.schema(full).parquet(f"{self.root}/{folder}")
-        except AnalysisException as error:
-            # Nothing written there yet.
-            if "PATH_NOT_FOUND" in str(error):
-                return self.spark.createDataFrame([], full)
-            raise
-
-    def _latest_base(self, before: int | None) -> int | None:
-        bases = self._read("bases", "upto").select("upto").distinct()
-        if before is not None:
-            bases = bases.filter(F.col("upto") < F.lit(before))
-        row = bases.agg(F.max("upto").alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
+        self.bucket = F.pmod(F.xxhash64(*groups), F.lit(buckets)).cast("int").alias("bucket")
+        self._written: dict[int, str] = {}
 
-    def _all(self, before: int | None) -> DataFrame:
-        base = self._latest_base(before)
-        rows = self._read("versions", BATCH)
+    def _manifest(self, before: int | None = None) -> dict[int, list[str]]:
+        """Folders of each bucket after the last batch (older than ``before`` if given)."""
+        done = complete_folders(self.spark, f"{self.root}/manifests/*")
         if before is not None:
-            rows = rows.filter(F.col(BATCH) < F.lit(before))
-        if base is None:
-            return rows
-        start = (
-            self._read("bases", "upto").filter(F.col("upto") == F.lit(base))
-            .withColumnRenamed("upto", BATCH)
-        )
-        return start.unionByName(rows.filter(F.col(BATCH) > F.lit(base)))
+            done = [path for path in done if int(path.rsplit("/", 1)[1]) < before]
+        return {r["bucket"]: r["folders"] for r in self.spark.read.schema(_MANIFEST).parquet(done[-1]).collect()} if done else {}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+    def _matches(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Rows whose group is (or is not) among ``keys``; null is a value like others."""
+        named = keys.select(*[F.col(g).alias(f"_t{i}") for i, g in enumerate(self.groups)]).distinct()
+        same = [F.col(g).eqNullSafe(F.col(f"_t{i}")) for i, g in enumerate(self.groups)]
+        return rows.join(named, reduce(Column.__and__, same), how)
 
     def current(self, before: int | None = None) -> DataFrame:
-        """Each group's rows from its latest version (older than ``before`` if given)."""
-        rows = self._all(before)
-        keys = [F.col(g).alias(f"_k{i}") for i, g in enumerate(self.groups)]
-        latest = rows.groupBy(*keys).agg(F.max(BATCH).alias("_latest"))
-        cond = F.col(BATCH) == F.col("_latest")
-        for i, g in enumerate(self.groups):
-            cond = cond & F.col(g).eqNullSafe(F.col(f"_k{i}"))
-        return rows.join(latest, cond, "left_semi").drop(BATCH)
+        """All rows after the last batch (older than ``before`` if given)."""
+        return self._read([folder for folders in self._manifest(before).values() for folder in folders])
 
     def touched(self, keys: DataFrame, before: int) -> DataFrame:
-        """Current rows of the groups present in ``keys``."""
-        cur = self.current(before)
-        named = keys.select(*[F.col(g).alias(f"_t{i}") for i, g in enumerate(self.groups)])
-        cond = None
-        for i, g in enumerate(self.groups):
-            eq = F.col(g).eqNullSafe(F.col(f"_t{i}"))
-            cond = eq if cond is None else cond & eq
-        return cur.join(named, cond, "left_semi")
+        """Rows of the groups present in ``keys``, read from their buckets only."""
+        wanted = {r["bucket"] for r in keys.select(self.bucket).distinct().collect()}
+        folders = [folder for bucket, of in self._manifest(before).items() if bucket in wanted for folder in of]
+        return self._matches(self._read(folders), keys, "left_semi")
+
+    def _write_buckets(self, rows: DataFrame, path: str) -> dict[int, str]:
+        """Write rows with a folder for each bucket; returns those folders."""
+        rows.select(*self.schema.fieldNames(), self.bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/bucket=*")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return {int(f.getPath().getName().split("=")[1]): f.getPath().toString() for f in found}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the new rows of the touched groups as version ``batch_id``.
-
-        A retried batch replaces its own version.  Every ``compact_every``
-        batches the whole current result is also written as a base.
-        """
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.root}/versions/{BATCH}={batch_id}"
-        )
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.current(batch_id + 1).write.mode("overwrite").parquet(f"{self.root}/bases/upto={batch_id}")
+        """Replace the groups that ``rows`` holds, as batch ``batch_id``; all others stay."""
+        before, path = self._manifest(batch_id), f"{self.root}/versions/{batch_id:012d}"
+        changed = self._write_buckets(rows, f"{path}/changed")
+        old = [folder for bucket in changed for folder in before.get(bucket, [])]
+        others = self._matches(self._read(old), self._read(list(changed.values())), "left_anti")
+        kept = self._write_buckets(others, f"{path}/kept") if old else {}
+        after = before | {bucket: [folder, *([kept[bucket]] if bucket in kept else [])] for bucket, folder in changed.items()}
+        manifest = self.spark.createDataFrame(list(after.items()), _MANIFEST)
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifests/{batch_id:012d}")
+        self._written[batch_id] = path
+        self._forget([before, after])
+
+    def _forget(self, manifests: list[dict[int, list[str]]]) -> None:
+        """Delete versions written by this object that neither the last manifest nor the one before it names."""
+        needed = {folder.rsplit("/", 3)[1] for manifest in manifests for folders in manifest.values() for folder in folders}
+        for batch_id, path in list(self._written.items()):
+            if f"{batch_id:012d}" not in needed:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                del self._written[batch_id]

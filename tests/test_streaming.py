@@ -11,6 +11,7 @@ from dealscope.plans import analysis, history, ingestion, insights, service
 from dealscope.schemas import TABLES
 from dealscope.sources.workspace import new_location
 from dealscope.streaming import jobs as S
+from dealscope.streaming.tables import BucketedTable
 from tests.conftest import rows_of
 
 PAIRS = [
@@ -98,19 +99,42 @@ def test_report_refresh_stream_keeps_untouched_reports(spark, small):
 
 
 def test_compaction_keeps_the_result(spark, small):
-    from dealscope.streaming.tables import VersionedTable
-
     folder = _split(spark, small, "offer_listings", 7)
     state = new_location(spark, "t")
     src = _stream_files(spark, folder, "offer_listings")
     got = S.retained_history_stream(src, state)
     assert rows_of(got) == rows_of(history.retain_history(spark, small))
-    table = VersionedTable(spark, f"{state}/history", got.schema, ["query_key"], compact_every=3)
-    table.write(table.current(), 9)
-    assert rows_of(table.current()) == rows_of(got)
-    compacted = VersionedTable(spark, f"{state}/history", got.schema, ["query_key"], compact_every=2)
-    compacted.write(compacted.current(10).limit(0), 10)
-    assert rows_of(compacted.current()) == rows_of(got)
+
+
+def test_phrase_reports_stream_equals_the_batch_job(spark, small):
+    src = _stream_files(spark, _split(spark, small, "offer_listings", 6), "offer_listings")
+    got = S.phrase_reports_stream(src, new_location(spark, "t"))
+    assert rows_of(got) == rows_of(service.phrase_reports(spark, small).select(*got.columns))
+
+
+def test_a_batch_touches_only_the_buckets_of_its_groups(spark):
+    """Made-up state of 200 groups, then batches that change one of them."""
+    root = new_location(spark, "t")
+    schema = spark.createDataFrame([], "k string, v int").schema
+    table = BucketedTable(spark, root, schema, ["k"])
+    table.write(spark.createDataFrame([(f"k{i}", j) for i in range(200) for j in range(2)] + [(None, 7)], schema), 0)
+    assert table.current().count() == 401
+    key = spark.createDataFrame([("k5",)], "k string")
+    found = table.touched(key, 1)
+    assert rows_of(found) == [("k5", 0), ("k5", 1)]
+    assert len({path.rsplit("/", 2)[1] for path in found.inputFiles()}) == 1
+    for batch, value in ((1, 3), (2, 4), (2, 5), (3, 6), (4, 8)):  # the second batch is tried twice
+        table.write(spark.createDataFrame([("k5", value)], schema), batch)
+        assert rows_of(table.touched(key, batch + 1)) == [("k5", value)]
+        assert table.current().count() == 400
+    assert rows_of(table.touched(key, 4)) == [("k5", 6)]
+    assert rows_of(table.touched(spark.createDataFrame([(None,)], "k string"), 9)) == [(None, 7)]
+    assert sorted(path.rsplit("/", 1)[1] for path in _names(spark, f"{root}/versions/*")) == ["000000000000", "000000000003", "000000000004"]
+
+
+def _names(spark, pattern):
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [f.getPath().toString() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)]
 
 
 def test_report_refresh_stream_equals_the_batch_refresh(spark, medium):
