@@ -28,6 +28,7 @@ _MARKS = re.compile(r"^[\s/*#;>%\u2022-]*(?:\(?\w\)\s)?\s*")
 # Version numbers and names that licence notices use.
 _NAMES = [
     ("Apache-{}", r"apache(?: software)? licen[cs]e,?(?: version| v\.?)? ?(?P<version>[12]\.[01])"),
+    ("Apache-{}", r"apache[ -]v?(?P<version>[12]\.[01])"),
     ("AGPL-{}", r"gnu affero general public licen[cs]e,?(?: version| v\.?)? ?(?P<version>3)(?:\.0)?"),
     ("LGPL-{}", r"gnu (?:lesser|library) general public licen[cs]e,?(?: version| v\.?)? ?(?P<version>2\.1|[23])(?:\.0)?"),
     ("GPL-{}", r"gnu general public licen[cs]e,?(?: version| v\.?)? ?(?P<version>[123])(?:\.0)?"),
@@ -52,8 +53,10 @@ _GRANT = (
     r"(?:(?:dual-)?(?:licen[cs]ed|released|distributed|published|made available|available|provided) (?:to you )?(?:under|according to)|subject to)"
     r"(?: the)?(?: terms of)?(?: the)?(?: conditions of)?(?: the| an?)? "
 )
-# What may follow a licence's name.
-_REST = r"(?P<later>(?: or|,? or \(at your option\)) any later version)?[^a-z]*(?:licen[cs]e)?(?:,? ?which (?:is available|accompanies) .*)?"
+# What may follow a licence's name; after a grant, also words on where to read it or what it leaves out.
+_LATER = r"(?P<later>(?: or|,? or \(at your option\)) any later version)?"
+_REMARK = r"(?: licen[cs]e)?(?:[^a-z\d].*)?"
+_REST = rf"{_LATER}[^a-z]*(?:licen[cs]e)?(?:,? ?which (?:is available|accompanies) .*)?"
 _CC_PARTS = {"attribution": "by", "noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd", "noderivs": "nd"}
 # Sentences of full notices, normalised, by identifier.
 _SENTENCES = {
@@ -98,6 +101,7 @@ class LicenseRules:
     def __init__(self) -> None:
         self.cue = re.compile(CUE)
         self.names = [(name, re.compile(f"(?:{_GRANT})?(?:{pattern}){_REST}")) for name, pattern in _NAMES]
+        self.names += [(name, re.compile(f"{_GRANT}(?:{pattern}){_LATER}{_REMARK}")) for name, pattern in _NAMES]
         self.tag = re.compile(r"spdx-licen[cs]e-identifier: ?([\w.+-]+(?: (?:and|or|with) [\w.+-]+)*)")
         self.sentences = [(name, re.compile(pattern)) for name, pattern in _SENTENCES.items()]
         self.version = re.compile(r"version (\d(?:\.\d)?)((?: of the licen[cs]e)?,? or (?:\(at your option\) )?any later version)?")

@@ -237,6 +237,10 @@ def test_licences_of_notices(spark):
         ("// SPDX-License-Identifier: Apache-2.0\n", ["Apache-2.0"]),
         ("Redistribution and use in source and binary forms are permitted. Redistributions of source code must retain the above "
          "copyright notice. Redistributions in binary form must reproduce the above copyright notice.", ["BSD-2-Clause"]),
+        ("This project is licensed under the MIT License - see the LICENSE.md file for details.", ["MIT"]),
+        ("This software is released under the Apache 2.0 license.", ["Apache-2.0"]),
+        ("Content is available under CC BY-SA 4.0 unless otherwise noted.", ["CC-BY-SA-4.0"]),
+        ("Cars are available under the mitigated licence. He spoke of the MIT License with joy.", []),
         ("A driving license is needed here. There is no warranty for that.", []),
         ("", []),
         (None, []),
