@@ -22,9 +22,10 @@ from pyspark.sql.window import Window
 from dealscope.sources.workspace import persist_and_read
 
 BLOCK = 8_192  # vectors in an index block
-QUERIES = 256  # queries that one task puts to a block
+QUERIES = 1_024  # queries that one task puts to a block
 # impacts, as shares of the largest, down to which a search reads before it asks whether it may stop
-LEVELS = np.array([0.2, 0.1, 0])
+LEVELS = np.array([0.15, 0])
+RESCORED = 4  # a search stops once this part of the vectors can still be among the best
 TOGETHER = 16  # dimensions whose postings are added at once
 
 
@@ -101,7 +102,7 @@ class ImpactIndex:
                 gained = total - met * one_met
                 sure = np.partition(gained, n - k)[n - k]
                 members = np.flatnonzero(gained + (len(q) - met) * max(0, level - 1) >= sure)
-                if len(members) <= max(n // 16, 4 * k):
+                if len(members) <= max(n // RESCORED, 4 * k):
                     break
         scores = self.vectors[members] @ query
         best = np.lexsort((members, -scores))[:k]
