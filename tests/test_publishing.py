@@ -31,7 +31,7 @@ def offers(phrase, prices, **more):
 def files():
     """Made-up files: hidden, overlong and unusable ones."""
     return {
-        "tv.json": json.dumps(offers("tv", [1.0, 2.0] + [float(50 + k) for k in range(50)])),
+        "tv.json": json.dumps(offers("tv", [1.0, 2.0] + [float(50 + k) for k in range(50)]), indent=2),
         "_tv big.json": json.dumps(offers("tv", [40.0, None, 90.0])),
         ".cam%20é.json": json.dumps(offers("cam é", [10.0, 10.0, 30.0], link=""), indent=2, ensure_ascii=False),
         "cut.json": '[{"search_query": "tv"', "empty.json": "", "_bad.json": "{}", "notes.txt": "[]", "mixed.json": '[{"price": 1.0}, 5]',
