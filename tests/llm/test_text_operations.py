@@ -68,6 +68,12 @@ def test_near_duplicates_equal_brute_force(docs, tree_sets):
     assert sorted(map(tuple, got), key=repr) == expected_groups(docs.collect())
 
 
+def test_buckets_of_n_grams_may_share_none(docs, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BUCKET_BYTES", 500)
+    got = near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got), key=repr) == expected_groups(docs.collect())
+
+
 def test_one_document_of_each_group_stays(docs):
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns
