@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dealscope.llm import lm_scoring, ngram_join, queries
+from dealscope.llm.exchange import packed
 from dealscope.llm.language_id import language_of, train_language_trees
 from dealscope.llm.license_scan import LicenseRules, licenses_of
 from dealscope.llm.lm_scoring import ORDERS, bit_counts, language_model_scores, tally
@@ -94,6 +97,19 @@ def test_copies_send_their_words_once(spark):
     assert [len(r["keys"]) // 8 for r in sent.collect()] == [7]
 
 
+def test_a_bucket_needs_memory_for_distinct_keys_only():
+    """Many blocks send the same keys: adding them up takes a small part of the memory of all that was sent."""
+    keys = np.arange(50_000, dtype=np.uint64)
+    row = pa.RecordBatch.from_pydict({"keys": [packed(keys)], "uses": [packed(np.ones(len(keys), np.int32))]})
+    tracemalloc.start()
+    found, uses = lm_scoring.merged([row] * 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(found, keys)
+    assert set(uses) == {200}
+    assert peak < 200 * keys.nbytes / 4
+
+
 def test_word_scores_equal_their_formula(docs):
     got = language_model_scores(docs, F.col("doc_id") % 2 == 0).collect()
     rows = docs.collect()
