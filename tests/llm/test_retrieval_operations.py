@@ -107,3 +107,13 @@ def test_related_documents_share_sequences():
     given, packed = (np.mean([len(set(topic[rows[k : k + 10]])) for k in range(0, 800, 10)]) for rows in (np.arange(800), order))
     assert given == 10
     assert packed < given / 2
+
+
+def test_common_words_also_find_company():
+    """Forty documents with a word of their own each; four of them also share one that is too common for a list."""
+    shared = [0, 13, 21, 34]
+    words = np.concatenate([[k, 40] if k in shared else [k] for k in range(40)])
+    lengths = np.array([2 if k in shared else 1 for k in range(40)])
+    order = order_by_retrieval(np.full(40, 10), ShardIndex(words, lengths), 400)
+    assert sorted(order) == list(range(40))
+    assert order[:4] == shared
