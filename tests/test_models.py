@@ -140,3 +140,8 @@ def test_forecast_covers_the_week_after_the_data(spark, medium):
     newest = forecast.daily_lows(listings(spark, medium)).agg({"day": "max"}).first()[0]
     days = {r[0] for r in out.select("forecast_day").distinct().collect()}
     assert days == {newest + dt.timedelta(days=k) for k in range(1, forecast.HORIZON_DAYS + 1)}
+
+
+def test_titles_that_meet_no_other_have_one_edge(spark):
+    titles = spark.createDataFrame([("Acme phone X1",), ("Bolt kettle 2L",)], "product_name string")
+    assert clusters.title_graph(titles)[1].count() == 2
