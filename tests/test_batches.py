@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -79,6 +80,15 @@ def _log_of_many_phrases(spark):
     return log.select(*(f.name if f.name in log.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LISTINGS.fields))
 
 
+def test_a_day_of_the_replay_stores_what_it_changes(spark, tmp_path, monkeypatch):
+    log = _log_of_many_phrases(spark)
+    log.write.parquet(str(tmp_path / "offer_listings.parquet"))
+    monkeypatch.setattr(B, "new_location", lambda _, kind: str(tmp_path / kind / uuid.uuid4().hex))
+    assert rows_of(B.replay_history_batches(spark, str(tmp_path), keep=4)) == rows_of(history.retain_latest(log, 4))
+    assert len(list((tmp_path / "replay_history").iterdir())) == DAYS
+    assert spark.read.parquet(str(tmp_path / "replay_history/*")).count() <= 2 * log.count()
+
+
 def test_a_day_of_the_ingest_stores_what_it_changes(spark, tmp_path):
     log, offer = _log_of_many_phrases(spark), '{"shopping_results": [{"title": "made up", "price": "₹5"}]}'
     saved = [(day, f"p{day}", dt.datetime(2026, 4, 1) + dt.timedelta(days=day), offer) for day in range(DAYS)]
