@@ -102,6 +102,19 @@ def test_nightly_runs_equal_a_loop_and_go_on_after_a_stop(spark, tmp_path):
         assert sorted(map(tuple, run_nightly_ingest(*tables, root).collect())) == expected
 
 
+def test_a_night_stores_what_it_changes(spark, tmp_path):
+    # made-up responses: 200 phrases in the first night, then one a night
+    arrivals = [(k, 0) for k in range(200)] + [(1000 + night, night) for night in range(1, 9)]
+    body = json.dumps({"shopping_results": [{"title": "t", "price": "₹5"}]})
+    saved = spark.createDataFrame([(k, f"p{k % 1000}", START, body) for k, _ in arrivals], RESPONSES)
+    saves = spark.createDataFrame([(k, START + dt.timedelta(days=night)) for k, night in arrivals], "response_id long, saved_at timestamp_ntz")
+    run_nightly_ingest(saved, saves, str(tmp_path), stop_after=4, keep=1)
+    log = run_nightly_ingest(saved, saves, str(tmp_path), keep=1).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in log] == [(200, 200, 0, 200)] + [(1, 1, 1, 200)] * 8
+    assert len(list((tmp_path / "history").iterdir())) == 9
+    assert spark.read.parquet(str(tmp_path / "history/*")).count() <= 2 * len(arrivals)
+
+
 def test_cached_prices_equal_a_loop(spark):
     draw = np.random.Generator(np.random.PCG64(11))
 
