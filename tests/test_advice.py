@@ -104,3 +104,12 @@ def test_losses_equal_a_loop(spark):
     responses = spark.createDataFrame(rows + rows[:20], "response_id long, search_query string, fetched_at timestamp_ntz, body string")
     got = lateness.losses(responses, spark.createDataFrame(saves, "response_id long, saved_at timestamp_ntz"), (0, 6, 24))
     assert {(r.hours, r.day): [r.responses, r.lost] for r in got.collect()} == expected
+
+
+def test_advice_moves_each_listing_once_not_once_for_each_search(log, monkeypatch):
+    monkeypatch.setattr(advice, "RUN", 16)  # a search's 50 rows then lie in several runs
+    found = advice.past_advice(log).drop("mean_price")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate")[0]
+    monkeypatch.undo()
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, advice.past_advice(log).drop("mean_price").collect()))
