@@ -8,6 +8,7 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from dealscope.operators import odds
 from dealscope.operators.accessories import added_words, flag_accessories, score_titles
 from dealscope.operators.odds import lower_price_odds
 from dealscope.operators.quality import quality_of_scores
@@ -68,6 +69,18 @@ def test_later_prices_change_no_chance(spark, medium):
     assert chances(table) == chances(changed)
 
 
+def test_odds_find_past_advice_once(spark, monkeypatch):
+    plans, store = {}, odds.persist_and_read
+
+    def stored(df, kind):
+        plans[kind] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, kind)
+
+    monkeypatch.setattr(odds, "persist_and_read", stored)
+    odds.lower_price_odds(spark.createDataFrame([listing("a", "x", 5.0)], LISTINGS))
+    assert "collect_list" not in plans["advice-outcomes"]
+
+
 def test_odds_without_a_past_are_even(spark):
     rows = [listing("a", "x", 5.0, dt.datetime(2026, 3, 2)), listing("a", "x", 4.0, dt.datetime(2026, 3, 3), 2)]
     found = lower_price_odds(spark.createDataFrame(rows, LISTINGS)).advice.collect()
