@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dealscope.llm import lm_scoring, ngram_join, queries
-from dealscope.llm.exchange import packed
+from dealscope.llm.exchange import address, packed
 from dealscope.llm.language_id import language_of, train_language_trees
 from dealscope.llm.license_scan import LicenseRules, licenses_of
 from dealscope.llm.lm_scoring import ORDERS, bit_counts, language_model_scores, tally
@@ -170,6 +170,16 @@ def test_mixed_costs_equal_a_plain_version():
     np.testing.assert_allclose(lm_scoring.byte_costs(some, tallies, weights, shifts), expected, rtol=2e-3, atol=2e-3)
 
 
+def test_columns_of_blocks_never_meet_in_one_bucket():
+    """Whatever the number of buckets, also one that divides the distance between the blocks of two tasks."""
+    ids, gram = pa.array([1, 2]), np.array([5, 1 << 60], np.uint64)
+    heads = [
+        address(task << 32 | block, 256, gram, [gram.astype(np.uint32)] * 2, [[ids]] * 4, np.zeros(2, np.uint32), ngram_join._REQUEST).column("bucket")[-1].as_py()
+        for task in range(40) for block in range(3)
+    ]
+    assert len(set(heads)) == 120 and max(heads) < 0
+
+
 def test_languages_of_held_out_documents(spark, medium):
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
     held = queries.document_languages(spark, medium).where("held_out").collect()
