@@ -8,6 +8,7 @@ import re
 import tracemalloc
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -170,6 +171,23 @@ def test_mixed_costs_equal_a_plain_version():
     np.testing.assert_allclose(lm_scoring.byte_costs(some, tallies, weights, shifts), expected, rtol=2e-3, atol=2e-3)
 
 
+def test_mixers_learn_from_every_training_byte(monkeypatch):
+    draw = np.random.Generator(np.random.PCG64(8))
+    text = draw.choice(np.frombuffer(b"the cat sat on a mat. ", np.uint8), 900)
+    every = lm_scoring.byte_grams(text, np.array([0, 900]))
+    gram, uses = np.unique(every, return_counts=True)
+    tallies = [tally(gram, uses, order) for order in ORDERS]
+    for one, other in zip(lm_scoring.train_mixers(every, tallies), lm_scoring.train_mixers(gram, tallies, uses), strict=True):
+        np.testing.assert_allclose(one, other, atol=1e-6)
+
+    learnt, train = [], lm_scoring.train_mixers
+    monkeypatch.setattr(lm_scoring, "train_mixers", lambda gram, tallies, uses: learnt.append(uses.sum()) or train(gram, tallies, uses))
+    row = [False, 0, 0, packed(gram), packed((uses * 1000).astype(np.int32))]
+    table = pa.Table.from_batches([pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, lm_scoring._REQUEST, strict=True)], schema=lm_scoring._REQUEST)])
+    lm_scoring._answers(SimpleNamespace(value=tallies[:2]))((pa.scalar(False), pa.scalar(0)), table)
+    assert learnt == [900_000]
+
+
 def test_columns_of_blocks_never_meet_in_one_bucket():
     """Whatever the number of buckets, also one that divides the distance between the blocks of two tasks."""
     ids, gram = pa.array([1, 2]), np.array([5, 1 << 60], np.uint64)
