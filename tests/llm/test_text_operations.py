@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dealscope.llm import lm_scoring, ngram_join, queries
+from dealscope.llm import lm_scoring, ngram_join, queries, sentencepieces
 from dealscope.llm.exchange import address, packed
 from dealscope.llm.language_id import language_of, train_language_trees
 from dealscope.llm.license_scan import LicenseRules, licenses_of
@@ -280,6 +280,11 @@ def test_pieces_equal_the_library(docs):
         assert r.back == r.text
 
 
+def test_columns_of_one_model_share_it(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert sentencepieces._model(path, docs) is sentencepieces._model(path, docs.limit(1))
+
+
 def test_licences_of_notices(spark):
     texts = [
         ("Some words.\nReleased under the MIT License.\nMore words", ["MIT"]),
