@@ -420,3 +420,17 @@ def test_pipeline_stages_keep_columns_and_drop_copies(spark, small):
         kept = stage(spark, docs, small)
         assert kept.columns == docs.columns, name
         assert 0 < kept.count() <= docs.count()
+
+
+def test_addressing_ngrams_needs_little_memory(monkeypatch):
+    """Executors share their memory with the workers that hash texts; the texts are made-up numbers."""
+    monkeypatch.setattr(ngram_join, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    draw = np.random.Generator(np.random.PCG64(6))
+    texts = [" ".join(map(str, draw.integers(0, 1 << 20, 600))) for _ in range(1_700)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1_700)), pa.array(range(1_700)), pa.array(texts)], names=["id", "text_key", "text"])
+    tracemalloc.start()
+    sent = sum(len(x) for b in ngram_join._requests(5, 4)(iter([batch])) for x in b.column("gram").to_pylist() if x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sent == 4 * 1_700 * 596
+    assert peak < 80 << 20
