@@ -77,6 +77,16 @@ def test_searches_of_an_index_are_exact():
             assert found.tolist() == scores[expected].tolist()
 
 
+def test_a_search_leaves_postings_unread(monkeypatch):
+    """Made-up vectors without any structure: the hardest ones to tell apart early."""
+    block = np.round(np.random.Generator(np.random.PCG64(4)).normal(size=(6_000, 64)) * 8).astype(np.int64)
+    index, count, read = ImpactIndex(block), np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda at, *more: read.append(len(at)) or count(at, *more))
+    for query in block[:40]:
+        index.search(query, 20)
+    assert sum(read) < 0.7 * 40 * block.size
+
+
 def test_empty_tables(vectors):
     none = vectors.limit(0)
     assert near_duplicate_vectors(none).isEmpty()
